@@ -24,24 +24,27 @@ from shoplens.sources.tables import ShopTables
 COURIERS = ("UPS", "FedEx", "DHL")
 
 
-def _accepted(t: ShopTables) -> DataFrame:
-    return allocated_lines(t).filter(F.col("accepted"))
+def _accepted(t: ShopTables, allocated: DataFrame | None = None) -> DataFrame:
+    lines = allocated if allocated is not None else allocated_lines(t)
+    return lines.filter(F.col("accepted"))
 
 
 def price_orders(t: ShopTables, tax_rate: float | str = "0.08",
-                 shipping_option: str = "standard", paid_delay_minutes: int = 0) -> DataFrame:
+                 shipping_option: str = "standard", paid_delay_minutes: int = 0,
+                 allocated: DataFrame | None = None) -> DataFrame:
     """One paid order header per cart with an accepted line.
 
     subtotal = sum of current variant price times quantity (unknown SKUs add
     0); tax = subtotal * rate rounded half up to cents; total = subtotal +
-    tax + shipping fee. The address is the checkout user's.
+    tax + shipping fee. The address is the checkout user's. ``allocated``
+    may pass already allocated lines (see ``lifecycle.allocated_lines``).
     """
     if shipping_option not in SHIPPING_FEES:
         raise ValueError(f"unknown shipping option {shipping_option!r}")
     rate = F.lit(str(Decimal(str(tax_rate)))).cast("decimal(10,6)")
     fee = money_literal(SHIPPING_FEES[shipping_option])
     prices = t.variants.select("sku", "price")
-    lines = _accepted(t).join(prices, "sku", "left")
+    lines = _accepted(t, allocated).join(prices, "sku", "left")
     value = F.coalesce(F.col("price") * F.col("quantity"), F.lit(0))
     orders = lines.groupBy("session_id", "cart_seq").agg(
         F.first("co_ts").alias("order_date"),

@@ -151,7 +151,7 @@ def allocate_stock(t: ShopTables) -> DataFrame:
     return allocated_lines(t).select("session_id", "cart_seq", "sku", "quantity", "accepted")
 
 
-def cart_lifecycle(t: ShopTables) -> DataFrame:
+def cart_lifecycle(t: ShopTables, allocated: DataFrame | None = None) -> DataFrame:
     """Status, creation and last-update time of every replayed cart.
 
     converted: closed by a checkout with an accepted line; abandoned: closed
@@ -164,7 +164,8 @@ def cart_lifecycle(t: ShopTables) -> DataFrame:
         F.min_by("add_user_id", "line_first_add").alias("user_id"),
         F.first("checkout").alias("checkout"),
         F.max(F.col("quantity") > 0).alias("has_lines"))
-    accepted = (allocate_stock(t).groupBy("session_id", "cart_seq")
+    decisions = allocated if allocated is not None else allocate_stock(t)
+    accepted = (decisions.groupBy("session_id", "cart_seq")
                 .agg(F.max("accepted").alias("any_accepted")))
     session_end = (t.event_log
                    .filter(F.col("session_id").isNotNull() & F.col("created_at").isNotNull())
