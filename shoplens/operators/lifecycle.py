@@ -20,12 +20,15 @@ Stock allocation (``allocate_stock``)
     remaining stock covers the whole line; a rejected line consumes nothing.
     This is not a running sum (stock 5 with requests 3, 4, 2 accepts the
     first and third). SKUs whose whole demand fits their stock are accepted
-    with plain aggregation; only over-demanded SKUs are folded, per SKU, in a
-    grouped pandas function over narrow rows.
+    with a window sum; only the lines of over-demanded SKUs are folded, in
+    partitions sorted by (sku, checkout time), by a pandas function that
+    keeps one running stock value, never a whole SKU's lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,19 +107,26 @@ _FOLD_SCHEMA = StructType([
 _LINE_COLUMNS = ("session_id", "cart_seq", "sku", "quantity", "co_ts", "co_id", "co_user_id")
 
 
-def _fold_sku(lines: pd.DataFrame) -> pd.DataFrame:
-    """Greedy allocation of one SKU's lines in checkout order."""
-    lines = lines.sort_values(["co_ts", "co_id"], kind="mergesort")
-    remaining = int(lines["stock"].iloc[0])
-    accepted = []
-    for qty in lines["quantity"].to_numpy():
-        ok = qty <= remaining
-        if ok:
-            remaining -= int(qty)
-        accepted.append(bool(ok))
-    out = lines[list(_LINE_COLUMNS)].copy()
-    out["accepted"] = accepted
-    return out
+def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Greedy allocation over a partition sorted by (sku, checkout time, id).
+
+    Only the current SKU's remaining stock is held, so a SKU with very many
+    lines streams through in Arrow batches instead of being gathered.
+    """
+    current, remaining = None, 0
+    for lines in batches:
+        accepted = []
+        for sku, qty, stock in zip(lines["sku"].to_numpy(), lines["quantity"].to_numpy(),
+                                   lines["stock"].to_numpy()):
+            if sku != current:
+                current, remaining = sku, int(stock)
+            ok = qty <= remaining
+            if ok:
+                remaining -= int(qty)
+            accepted.append(bool(ok))
+        out = lines[list(_LINE_COLUMNS)].copy()
+        out["accepted"] = accepted
+        yield out
 
 
 def allocated_lines(t: ShopTables) -> DataFrame:
@@ -131,18 +141,21 @@ def allocated_lines(t: ShopTables) -> DataFrame:
     stock = t.inventory.select(
         "sku", F.greatest(F.coalesce(F.col("qty_available"), F.lit(0)), F.lit(0))
         .cast("bigint").alias("stock"))
-    demand = lines.groupBy("sku").agg(F.sum("quantity").alias("demand"))
-    per_sku = (demand.join(stock, "sku", "left")
-               .select("sku", "demand", F.coalesce("stock", F.lit(0)).alias("stock")))
+    # One shuffle by SKU serves the demand total, the split and the fold.
+    per_sku = Window.partitionBy("sku")
+    known = (lines.filter(F.col("sku").isNotNull())
+             .withColumn("demand", F.sum("quantity").over(per_sku))
+             .join(stock, "sku", "left")
+             .withColumn("stock", F.coalesce(F.col("stock"), F.lit(0).cast("bigint"))))
+    fits = F.col("demand") <= F.col("stock")
+    easy = known.filter(fits).select(*_LINE_COLUMNS).withColumn("accepted", F.lit(True))
+    hard = (known.filter(~fits).select(*_LINE_COLUMNS, "stock")
+            .repartition("sku")
+            .sortWithinPartitions("sku", "co_ts", "co_id")
+            .mapInPandas(_fold_partition, _FOLD_SCHEMA))
     # A line without a SKU matches no stock row and is always rejected.
     unknown = (lines.filter(F.col("sku").isNull()).select(*_LINE_COLUMNS)
                .withColumn("accepted", F.lit(False)))
-    with_stock = lines.filter(F.col("sku").isNotNull()).join(per_sku, "sku")
-    fits = F.col("demand") <= F.col("stock")
-    easy = (with_stock.filter(fits).select(*_LINE_COLUMNS)
-            .withColumn("accepted", F.lit(True)))
-    hard = (with_stock.filter(~fits).select(*_LINE_COLUMNS, "stock")
-            .groupBy("sku").applyInPandas(_fold_sku, _FOLD_SCHEMA))
     return easy.unionByName(hard).unionByName(unknown)
 
 
