@@ -188,41 +188,58 @@ def co_purchase_components(t: ShopTables, max_iterations: int = 100) -> DataFram
             .select("product_id", F.col("label").alias("component_id"), "component_size"))
 
 
-def product_rank(t: ShopTables, damping: float = 0.85, tolerance: float = 1e-8,
-                 max_iterations: int = 200) -> DataFrame:
+def product_rank(t: ShopTables, damping: float = 0.85, tolerance: float = 1e-6,
+                 max_iterations: int = 300) -> DataFrame:
     """PageRank of products on the weighted co-purchase graph.
 
     w(p, q) is the number of orders holding both. The pair weights are never
-    built: for an order o with products P(o), the mass p receives through o is
-    S(o) - x(p), where x(q) = rank(q) / W(q) and S(o) is the sum of x over
-    P(o); W(q) = sum over q's orders of (|P(o)| - 1). Each round is one
-    aggregation by order and one by product over the order lines.
+    built: with x(q) = rank(q) / W(q) and S(o) the sum of x over the
+    products of order o, the mass p receives is the sum over its orders of
+    S(o) - x(p), and W(q) = sum over q's orders of (|P(o)| - 1).
+
+    The order lines are partitioned by order once and checkpointed; each
+    round then joins the catalog-sized rank vector to them, sums per order
+    without a shuffle, and shuffles only per-product partial sums. Each
+    round's rank vector is checkpointed, so lineage stays one round long and
+    a lost executor re-runs at most one round. The loop stops when no rank
+    changes by more than ``tolerance`` (relative), which bounds the distance
+    to the fixed point by about 6x that.
     """
     from shoplens.session import checkpoint_dir
 
     checkpoint_dir(t.spark)
     pairs = _resolved_order_products(t)
     sizes = pairs.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-    linked = pairs.join(sizes.filter(F.col("size") >= 2), "order_id").checkpoint()
-    weight = linked.groupBy("product_id").agg(F.sum(F.col("size") - 1).alias("w_total"))
+    linked = (pairs.join(sizes.filter(F.col("size") >= 2), "order_id")
+              .repartition("order_id").checkpoint())
+    weight = linked.groupBy("product_id").agg(
+        F.sum(F.col("size") - 1).alias("w_total"), F.count(F.lit(1)).alias("n_orders"))
     n = weight.count()
     if n == 0:
         return weight.select("product_id", F.lit(0.0).alias("rank"))
-    ranks = weight.select("product_id", "w_total", F.lit(1.0 / n).alias("rank")).checkpoint()
+    # Start from the undamped walk's stationary vector, W(p) / sum(W): on an
+    # undirected graph it is close to the damped fixed point, so few rounds
+    # remain.
+    total = weight.agg(F.sum("w_total")).first()[0]
+    ranks = weight.select("product_id", "w_total", "n_orders",
+                          (F.col("w_total") / F.lit(float(total))).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
+    lines = linked.select("order_id", "product_id")
     for _ in range(max_iterations):
         x = ranks.select("product_id", (F.col("rank") / F.col("w_total")).alias("x"))
-        lines = linked.select("order_id", "product_id").join(x, "product_id")
-        per_order = lines.groupBy("order_id").agg(F.sum("x").alias("s"))
-        inflow = (lines.join(per_order, "order_id")
-                  .groupBy("product_id").agg(F.sum(F.col("s") - F.col("x")).alias("inflow")))
-        new = (ranks.join(inflow, "product_id", "left")
-               .select("product_id", "w_total",
-                       (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+        per_order = (lines.join(x, "product_id").groupBy("order_id")
+                     .agg(F.sum("x").alias("s")))
+        received = (lines.join(per_order, "order_id").groupBy("product_id")
+                    .agg(F.sum("s").alias("s_total")))
+        new = (ranks.join(received, "product_id", "left")
+               .select("product_id", "w_total", "n_orders",
+                       (F.lit(base) + damping * (F.coalesce("s_total", F.lit(0.0))
+                                                 - F.col("n_orders") * F.col("rank")
+                                                 / F.col("w_total"))).alias("rank"),
                        F.col("rank").alias("old"))
                .checkpoint())
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        ranks = new.select("product_id", "w_total", "rank")
+        ranks = new.select("product_id", "w_total", "n_orders", "rank")
         if delta is None or delta < tolerance:
             break
     return ranks.select("product_id", "rank")

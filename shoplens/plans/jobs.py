@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (activity, catalog, checkout, graph, insights, lifecycle,
-                                orders, quality, stock)
+                                models, orders, quality, stock)
 from shoplens.session import ensure_utc
 from shoplens.sources.tables import ShopTables
 from shoplens.sources.tables import typed_table_load as _typed_table_load
@@ -282,3 +282,12 @@ def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
 
 def product_rank(spark: SparkSession, root: str) -> DataFrame:
     return insights.product_rank(tables(spark, root))
+
+
+# --- learned models -------------------------------------------------------------------
+def cart_conversion_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.cart_conversion_model(tables(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_recommendations(tables(spark, root))
