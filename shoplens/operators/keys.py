@@ -4,7 +4,7 @@ A global ``row_number()`` runs in one task. Instead the rows are range
 partitioned on the ordering key (so partition index follows the order),
 numbered inside each partition, and shifted by the row counts of the
 partitions before them. The numbered rows are checkpointed to the cluster's
-checkpoint folder first, so the counts and the numbers come from the same
+checkpoint folder, so the counts and the numbers come from the same
 materialised partitions even if a task is re-run.
 """
 
@@ -21,9 +21,14 @@ _ROW_BITS = 33  # monotonically_increasing_id packs (partition << 33) + row
 
 
 def dense_rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, eager: bool = True) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must
-    be a total order, i.e. end with a unique key)."""
+    be a total order, i.e. end with a unique key).
+
+    With ``eager=False`` nothing runs until the result is used; the numbered
+    rows are then checkpointed by the first job that computes them, and the
+    counts and the numbers read the same range-partitioned shuffle output.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,7 +36,7 @@ def dense_rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 .sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_mono", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .checkpoint(eager=eager))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a tiny frame, offsets by a window over it.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -129,9 +129,48 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def allocated_lines(t: ShopTables) -> DataFrame:
+def _fold(lines: DataFrame) -> DataFrame:
+    """Greedy allocation of lines (with a ``stock`` column) per SKU in order."""
+    return (lines.select(*_LINE_COLUMNS, "stock")
+            .repartition("sku")
+            .sortWithinPartitions("sku", "co_ts", "co_id")
+            .mapInPandas(_fold_partition, _FOLD_SCHEMA))
+
+
+def _fold_hot(lines: DataFrame) -> DataFrame:
+    """Greedy allocation for SKUs with very many over-demanded lines.
+
+    Remaining stock only falls, so the accepted lines of one quantity q are a
+    prefix (in checkout order) of that SKU's q-lines, and at most
+    floor(stock / q) of them. Lines beyond that prefix are rejected without
+    folding; the fold sees at most about stock * (1 + ln stock) lines per SKU,
+    however many lines the SKU has. Positions within (sku, quantity) come
+    from a range-partitioned dense rank, so a hot SKU is spread over tasks.
+    """
+    from shoplens.operators.keys import dense_rank_by
+
+    order = [F.col(c).asc_nulls_last() for c in
+             ("sku", "quantity", "co_ts", "co_id", "session_id", "cart_seq")]
+    ranked = dense_rank_by(lines.select(*_LINE_COLUMNS, "stock"), order, name="pos",
+                           eager=False)
+    starts = ranked.groupBy("sku", "quantity").agg(F.min("pos").alias("first_pos"))
+    placed = ranked.join(starts, ["sku", "quantity"])
+    within = F.col("pos") - F.col("first_pos") + 1
+    cap = F.when(F.col("quantity") > 0, F.floor(F.col("stock") / F.col("quantity")))
+    candidate = within <= F.coalesce(cap, F.lit(0))
+    rejected = (placed.filter(~candidate).select(*_LINE_COLUMNS)
+                .withColumn("accepted", F.lit(False)))
+    return _fold(placed.filter(candidate)).unionByName(rejected)
+
+
+def allocated_lines(t: ShopTables, hot_sku_lines: int = 1_000_000) -> DataFrame:
     """Checkout lines with the allocation decision and their checkout's
-    time, id and user (for pricing)."""
+    time, id and user (for pricing).
+
+    SKUs whose demand fits their stock are accepted outright; over-demanded
+    SKUs are folded, and those with more than ``hot_sku_lines`` lines go
+    through the prefix pruning of ``_fold_hot`` first.
+    """
     lines = (replayed_lines(t)
              .filter((F.col("quantity") > 0) & F.col("checkout").isNotNull())
              .select("session_id", "cart_seq", "sku", "quantity",
@@ -141,22 +180,33 @@ def allocated_lines(t: ShopTables) -> DataFrame:
     stock = t.inventory.select(
         "sku", F.greatest(F.coalesce(F.col("qty_available"), F.lit(0)), F.lit(0))
         .cast("bigint").alias("stock"))
-    # One shuffle by SKU serves the demand total, the split and the fold.
+    # One shuffle by SKU serves the demand total, the line count and the split.
     per_sku = Window.partitionBy("sku")
     known = (lines.filter(F.col("sku").isNotNull())
              .withColumn("demand", F.sum("quantity").over(per_sku))
+             .withColumn("n_lines", F.count(F.lit(1)).over(per_sku))
              .join(stock, "sku", "left")
              .withColumn("stock", F.coalesce(F.col("stock"), F.lit(0).cast("bigint"))))
     fits = F.col("demand") <= F.col("stock")
+    hot = F.col("n_lines") > hot_sku_lines
     easy = known.filter(fits).select(*_LINE_COLUMNS).withColumn("accepted", F.lit(True))
-    hard = (known.filter(~fits).select(*_LINE_COLUMNS, "stock")
-            .repartition("sku")
-            .sortWithinPartitions("sku", "co_ts", "co_id")
-            .mapInPandas(_fold_partition, _FOLD_SCHEMA))
     # A line without a SKU matches no stock row and is always rejected.
     unknown = (lines.filter(F.col("sku").isNull()).select(*_LINE_COLUMNS)
                .withColumn("accepted", F.lit(False)))
-    return easy.unionByName(hard).unionByName(unknown)
+    if not _may_have_hot_skus(t, hot_sku_lines):
+        return easy.unionByName(_fold(known.filter(~fits))).unionByName(unknown)
+    folded = _fold(known.filter(~fits & ~hot))
+    hot_folded = _fold_hot(known.filter(~fits & hot))
+    return easy.unionByName(folded).unionByName(hot_folded).unionByName(unknown)
+
+
+def _may_have_hot_skus(t: ShopTables, hot_sku_lines: int) -> bool:
+    """Whether some SKU has more cart adds than ``hot_sku_lines``: every cart
+    line needs an add, so otherwise no SKU can have that many lines. One
+    partially aggregated pass over the cart adds."""
+    adds = t.event_log.filter(F.col("event_type") == "cart_add").groupBy("sku").agg(
+        F.count(F.lit(1)).alias("n"))
+    return not adds.filter(F.col("n") > hot_sku_lines).isEmpty()
 
 
 def allocate_stock(t: ShopTables) -> DataFrame:

@@ -205,3 +205,31 @@ def test_schema_mismatch_fails(spark, tmp_path):
     spark.createDataFrame([("x", "1")], "sku string, product_id string").write.parquet(str(path))
     with pytest.raises(SchemaMismatch):
         check_stored_schema(spark, str(tmp_path), "variants")
+
+
+def _sequential_allocation(lines, stock):
+    """Reference: walk each SKU's lines in checkout order, one at a time."""
+    remaining = dict(stock)
+    decided = {}
+    for line in sorted(lines, key=lambda r: (r.sku, r.co_ts, r.co_id)):
+        left = remaining.get(line.sku, 0)
+        ok = line.sku is not None and line.quantity <= left
+        if ok:
+            remaining[line.sku] = left - line.quantity
+        decided[(line.session_id, line.cart_seq, line.sku)] = ok
+    return decided
+
+
+@pytest.mark.parametrize("hot_sku_lines", [0, 1_000_000])
+def test_allocation_equals_sequential_walk(spark, hot_sku_lines):
+    t = ShopTables(spark, os.path.join(data_dir(), "sf0.01"))
+    got = {(r.session_id, r.cart_seq, r.sku): r.accepted
+           for r in lifecycle.allocated_lines(t, hot_sku_lines=hot_sku_lines).collect()}
+    lines = lifecycle.allocated_lines(t).collect()
+    stock = {r.sku: max(r.qty_available or 0, 0) for r in t.inventory.collect()}
+    assert got == _sequential_allocation(lines, stock)
+    accepted = defaultdict(int)
+    for r in lines:
+        if r.accepted:
+            accepted[r.sku] += r.quantity
+    assert all(q <= stock.get(sku, 0) for sku, q in accepted.items())
