@@ -127,24 +127,35 @@ EDGE_BUILDERS = {
 }
 
 
-def run_graph_export(t: ShopTables, base: str) -> DataFrame:
+def run_graph_export(t: ShopTables, base: str, parallel_writes: int = 4) -> DataFrame:
     """Write every vertex label and edge type to its own folder in a new
-    graph version, check vertex keys, then publish the version."""
+    graph version, check vertex keys, then publish the version.
+
+    The eleven writes are independent Spark jobs; they are submitted from a
+    few driver threads so their stages share the cluster instead of queuing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = t.spark
     version = new_version_path(base)
-    written = {}
-    for kind, builders in (("vertex", VERTEX_BUILDERS), ("edge", EDGE_BUILDERS)):
-        for element, build in builders.items():
-            path = f"{version}/{element}"
-            written[element] = (kind, _write(build(t), path))
+    plans = [(element, kind, build) for kind, builders in
+             (("vertex", VERTEX_BUILDERS), ("edge", EDGE_BUILDERS))
+             for element, build in builders.items()]
+
+    def write(item):
+        element, kind, build = item
+        return element, (kind, _write(build(t), f"{version}/{element}"))
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        written = dict(pool.map(write, plans))
     vertices = {label: df for label, (kind, df) in written.items() if kind == "vertex"}
     dupes = quality.vertex_key_duplicates(vertices, graph.VERTEX_KEYS)
     if dupes is not None and not dupes.isEmpty():
         raise ValueError(f"duplicate vertex keys: {dupes.limit(5).collect()}")
     publish(spark, base, version)
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+    counts = [written[element][1].agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(element).alias("element"), F.lit(kind).alias("kind"), "row_count")
-              for element, (kind, df) in written.items()]
+              for element, kind, _ in plans]
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)
