@@ -1,24 +1,5 @@
 """Shop operators: functions from shop tables to DataFrames.
 
-Next to the modules lie plain SQL statements (``<query>.sql``) that state,
-for the default parameters, what a query returns over the same tables
-registered as views. They are written in the most direct relational form
-(self joins, correlated subqueries, a recursive walk for stock allocation)
-and serve as independent checks of the Spark plans.
+Next to the modules lie plain SQL statements (``<query>.sql``) stating what
+each query returns; see ``shoplens.reference``.
 """
-
-from __future__ import annotations
-
-from pathlib import Path
-
-REFERENCE_SQL_DIR = Path(__file__).resolve().parent
-
-
-def reference_sql_names() -> list[str]:
-    """Queries that have a reference SQL statement."""
-    return sorted(p.stem for p in REFERENCE_SQL_DIR.glob("*.sql"))
-
-
-def reference_sql(name: str) -> str:
-    """The reference SQL statement of one query."""
-    return (REFERENCE_SQL_DIR / f"{name}.sql").read_text()

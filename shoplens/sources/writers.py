@@ -35,11 +35,19 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return row["path"] if row else None
 
 
+# JSON keeps full microsecond timestamps (Spark's default writes milliseconds).
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _options(fmt: str) -> dict[str, str]:
+    return JSON_OPTIONS if fmt == "json" else {}
+
+
 def write_snapshot(df: DataFrame, base: str, fmt: str = "parquet",
                    partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version under ``base`` and publish it."""
     path = new_version_path(base)
-    writer = df.write.mode("error").format(fmt)
+    writer = df.write.mode("error").format(fmt).options(**_options(fmt))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -51,7 +59,7 @@ def read_current(spark: SparkSession, base: str, schema=None, fmt: str = "parque
     path = current_version(spark, base)
     if path is None:
         raise FileNotFoundError(f"no published version under {base}")
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**_options(fmt))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from shoplens.operators import reference_sql, reference_sql_names
-from shoplens.plans import jobs
+from shoplens.reference import reference_sql, reference_sql_names
+from shoplens.plans import jobs, pipelines
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -21,5 +21,6 @@ if os.environ.get("SHOPLENS_FULL_TESTS"):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_query_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_dir(), folder)
-    df = getattr(jobs, name)(spark, root)
+    job = getattr(jobs, name, None) or getattr(pipelines, name)
+    df = job(spark, root)
     assert_same_rows(df, root, reference_sql(name))
