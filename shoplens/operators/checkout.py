@@ -7,7 +7,6 @@ every run over the same input writes the same rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -142,7 +141,3 @@ def sample_order_lines(t: ShopTables, rate: float | str = "0.10", seed: int = 42
     chosen = dense_rank_by(ids, order).filter(F.col("rank") <= k).select("order_id")
     return (t.order_items.join(chosen, "order_id", "left_semi")
             .select("order_item_id", "order_id", "sku", "quantity"))
-
-
-def _as_date(value: str | dt.date) -> F.Column:
-    return F.lit(str(value)).cast("date")

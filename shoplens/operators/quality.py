@@ -78,16 +78,22 @@ def _parent_table(parent: str) -> str:
 
 
 def orphan_counts(t: ShopTables, references=REFERENCES) -> DataFrame:
-    """Per reference: child rows whose non-null key matches no parent key."""
+    """Per reference: child rows whose non-null key matches no parent key.
+
+    Child rows are first counted per key (copies of an event once), so a hot
+    key -- a shopper with a large share of all events -- reaches the anti
+    join as a single row.
+    """
     frames = []
     for child, parent in references:
-        orphans = (_children(t, child).filter(F.col("key").isNotNull())
-                   .join(_parents(t, parent), "key", "left_anti"))
-        counted = F.count_distinct("event_id") if child.startswith("event_log.") else F.count(
+        rows = F.count_distinct("event_id") if child.startswith("event_log.") else F.count(
             F.lit(1))
-        frames.append(orphans.agg(counted.alias("orphans")).select(
-            F.lit(child).alias("child"), F.lit(_parent_table(parent)).alias("parent"),
-            "orphans"))
+        per_key = (_children(t, child).filter(F.col("key").isNotNull())
+                   .groupBy("key").agg(rows.alias("n")))
+        orphans = per_key.join(_parents(t, parent), "key", "left_anti")
+        frames.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans"))
+                      .select(F.lit(child).alias("child"),
+                              F.lit(_parent_table(parent)).alias("parent"), "orphans"))
     return _union(frames)
 
 
@@ -285,12 +291,6 @@ def domain_violations(t: ShopTables, money: bool = False) -> DataFrame:
 
 # --- consistency ---------------------------------------------------------------
 
-def spec_sku_orphans(t: ShopTables) -> DataFrame:
-    """Spec documents whose non-null SKU is not a variant."""
-    from shoplens.operators.catalog import spec_sku_orphans as orphans
-    return orphans(t)
-
-
 def order_total_mismatches(t: ShopTables) -> DataFrame:
     """Orders whose total is not subtotal + tax + fee, or whose subtotal is not
     the sum of current price times quantity over their lines."""

@@ -54,7 +54,7 @@ def run_orders_from_activity(t: ShopTables, out: str, tax_rate: str = "0.08",
     allocated = _write(lifecycle.allocated_lines(t), f"{out}/allocated_lines")
     accepted = allocated.filter(F.col("accepted"))
 
-    carts = _write(lifecycle.cart_lifecycle(t, allocated=allocated), f"{out}/carts")
+    _write(lifecycle.cart_lifecycle(t, allocated=allocated), f"{out}/carts")
     _write(lifecycle.cart_contents(t), f"{out}/cart_lines")
 
     orders = checkout.price_orders(t, tax_rate=tax_rate, shipping_option=shipping_option,
@@ -76,7 +76,7 @@ def run_orders_from_activity(t: ShopTables, out: str, tax_rate: str = "0.08",
                                         as_of=headers.agg(F.max("order_date")).first()[0]
                                         or "1970-01-01")
     _write(after_sales, f"{out}/inventory")
-    log.info("orders_from_activity wrote %s (carts: %s)", out, carts.count())
+    log.info("orders_from_activity wrote %s", out)
     return headers
 
 
