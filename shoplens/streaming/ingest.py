@@ -6,8 +6,9 @@ reason; valid rows are de-duplicated by ``event_id`` within the batch and
 against the stored log, then appended partitioned by UTC event date.
 
 Exactly once: the stream checkpoint records which files were processed, and
-the anti join against the stored log (on event date and id, so only the
-batch's date partitions are read) makes a replayed batch write nothing new.
+the anti join against the stored log (on event date and id, reading only the
+date partitions present in the batch -- a handful of days, collected as a
+short list) makes a replayed batch write nothing new.
 The same code serves a one-off load (``trigger(availableNow=True)``) and a
 continuous ingest.
 """
@@ -59,7 +60,8 @@ def ingest_batch(batch: DataFrame, store: str, quarantine: str, as_of: str | dt.
     """Validate one batch, quarantine bad rows and append new events."""
     spark = batch.sparkSession
     now = F.lit(str(as_of)).cast("timestamp")
-    checked = batch.withColumn("reason", rejection_reason())
+    # The batch feeds the quarantine, the date list and the append: keep it.
+    checked = batch.withColumn("reason", rejection_reason()).persist()
     bad = checked.filter(F.col("reason").isNotNull())
     (bad.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("append").parquet(quarantine))
@@ -69,10 +71,15 @@ def ingest_batch(batch: DataFrame, store: str, quarantine: str, as_of: str | dt.
              .dropDuplicates(["event_id"])
              .withColumn(DATE_COLUMN, utc_day("created_at")))
     if _store_exists(spark, store):
+        # Copies of an event share its date, so only the batch's date
+        # partitions of the stored log can hold them: prune to those.
+        days = [r[0] for r in valid.select(DATE_COLUMN).distinct().collect()]
         stored = (spark.read.schema(STORED_SCHEMA).parquet(store)
+                  .filter(F.col(DATE_COLUMN).isin(days))
                   .select(DATE_COLUMN, "event_id"))
         valid = valid.join(stored, [DATE_COLUMN, "event_id"], "left_anti")
     valid.write.mode("append").partitionBy(DATE_COLUMN).parquet(store)
+    checked.unpersist()
 
 
 def start_event_ingest(events: DataFrame, store: str, quarantine: str, checkpoint: str,
