@@ -56,38 +56,42 @@ def replayed_lines(t: ShopTables) -> DataFrame:
     """One row per (session_id, segment, sku) touched by an add, with the
     cart's number, its first add, its closing checkout and the line's final
     quantity (possibly 0).
+
+    Only the segment needs the events in order (one sort of the cart
+    events); the lines are then hash-aggregated per (session, segment, sku)
+    -- a line's quantity is the sum of its adds after its last remove -- and
+    the per-cart values are windows over the much smaller line rows.
     """
     ev = _cart_events(t)
     pos = F.struct("created_at", "event_id")
     kind = F.col("event_type")
     is_checkout = (kind == "checkout").cast("int")
-    is_add = kind == "cart_add"
-    in_session = Window.partitionBy("session_id").orderBy("created_at", "event_id")
-    running = in_session.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (Window.partitionBy("session_id").orderBy("created_at", "event_id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ev = ev.withColumn("segment", F.sum(is_checkout).over(running) - is_checkout)
 
+    role = F.when(kind == "checkout", F.lit("checkout")).otherwise(F.lit("line"))
+    grouped = ev.groupBy("session_id", "segment", role.alias("role"), "sku").agg(
+        F.max(F.when((kind == "cart_remove") & F.col("sku").isNotNull(), pos)).alias("last_remove"),
+        F.collect_list(F.when(kind == "cart_add", F.struct(
+            pos.alias("pos"), cart_qty().alias("qty"), F.col("user_id").alias("user_id"))))
+        .alias("adds"),
+        F.max(F.when(kind == "checkout", F.struct("created_at", "event_id", "user_id")))
+        .alias("checkout"))
     in_segment = Window.partitionBy("session_id", "segment")
-    ev = (ev.withColumn("first_add", F.min(F.when(is_add, pos)).over(in_segment))
-          .withColumn("checkout", F.max(F.when(kind == "checkout",
-                                               F.struct("created_at", "event_id", "user_id")))
-                      .over(in_segment)))
-
-    in_line = Window.partitionBy("session_id", "segment", "sku")
-    removes = (kind == "cart_remove") & F.col("sku").isNotNull()
-    ev = ev.withColumn("last_remove", F.max(F.when(removes, pos)).over(in_line))
-
-    opens_cart = F.when(is_add & (pos == F.col("first_add")), 1).otherwise(0)
-    ev = ev.withColumn("cart_seq", F.sum(opens_cart).over(running))
-
-    adds = ev.filter(is_add)
-    counted = F.col("last_remove").isNull() | (pos > F.col("last_remove"))
-    return (adds.groupBy("session_id", "segment", "sku").agg(
-        F.coalesce(F.sum(F.when(counted, cart_qty())), F.lit(0)).cast("bigint").alias("quantity"),
-        F.max("cart_seq").cast("int").alias("cart_seq"),
-        F.first("first_add").alias("first_add"),
-        F.min(pos).alias("line_first_add"),
-        F.min_by("user_id", pos).alias("add_user_id"),
-        F.first("checkout").alias("checkout")))
+    grouped = grouped.withColumn("checkout", F.max("checkout").over(in_segment))
+    lines = grouped.filter((F.col("role") == "line") & (F.size("adds") > 0))
+    kept = F.filter("adds", lambda a: F.col("last_remove").isNull() | (a["pos"] > F.col("last_remove")))
+    first = F.array_min(F.transform("adds", lambda a: F.struct(a["pos"].alias("pos"),
+                                                                a["user_id"].alias("user_id"))))
+    lines = lines.select(
+        "session_id", "segment", "sku", "checkout",
+        F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, a: acc + a["qty"]).alias("quantity"),
+        first["pos"].alias("line_first_add"), first["user_id"].alias("add_user_id"))
+    carts_in_session = Window.partitionBy("session_id").orderBy("segment")
+    return (lines
+            .withColumn("cart_seq", F.dense_rank().over(carts_in_session).cast("int"))
+            .withColumn("first_add", F.min("line_first_add").over(in_segment)))
 
 
 def cart_contents(t: ShopTables) -> DataFrame:
