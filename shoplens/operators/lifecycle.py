@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +53,77 @@ def _cart_events(t: ShopTables) -> DataFrame:
     return events.dropDuplicates(["session_id", "event_id"])
 
 
-def replayed_lines(t: ShopTables) -> DataFrame:
+HOT_SESSION_EVENTS = 1_000_000
+
+
+def _segments_in_order(ev: DataFrame) -> DataFrame:
+    """segment = checkouts strictly before the event in its session (window)."""
+    is_checkout = (F.col("event_type") == "checkout").cast("int")
+    running = (Window.partitionBy("session_id").orderBy("created_at", "event_id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ev.withColumn("segment", F.sum(is_checkout).over(running) - is_checkout)
+
+
+def _hot_sessions(t: ShopTables, threshold: int) -> DataFrame | None:
+    """Sessions with more than ``threshold`` cart events (copies counted, so
+    an upper bound), or None when there is none. One partial aggregation."""
+    counts = (t.event_log.filter(F.col("session_id").isNotNull()
+                                 & F.col("event_type").isin(*CART_EVENT_TYPES))
+              .groupBy("session_id").agg(F.count(F.lit(1)).alias("n")))
+    hot = counts.filter(F.col("n") > threshold).select("session_id")
+    return None if hot.isEmpty() else hot
+
+
+def _checkouts_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per row of a partition sorted by (session, time, id): the checkouts
+    before it in the same session within this partition. Vectorised per
+    batch; only the running count of the current session is carried."""
+    current, seen = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            yield pdf.assign(_before=pd.Series(dtype="int64"))
+            continue
+        session = pdf["session_id"].to_numpy()
+        checkout = (pdf["event_type"] == "checkout").to_numpy().astype("int64")
+        starts = np.r_[True, session[1:] != session[:-1]]
+        block = np.cumsum(starts) - 1
+        exclusive = np.cumsum(checkout) - checkout
+        before = exclusive - exclusive[np.flatnonzero(starts)][block]
+        if session[0] == current:
+            before[block == 0] += seen
+        current, seen = session[-1], int(before[-1] + checkout[-1])
+        yield pdf.assign(_before=before)
+
+
+def _segments_by_ranges(ev: DataFrame) -> DataFrame:
+    """segment for very large sessions: range partition on (session, time,
+    id), count checkouts within each partition, and add the checkouts of the
+    same session in earlier partitions. The partitioned rows are
+    checkpointed so the counts and the offsets see the same partitions."""
+    from shoplens.session import checkpoint_dir
+
+    spark = ev.sparkSession
+    checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("session_id"), F.col("created_at"), F.col("event_id")]
+    cols = ev.columns
+    schema = StructType(ev.schema.fields + [StructField("_part", IntegerType()),
+                                            StructField("_before", LongType())])
+    local = (ev.repartitionByRange(n, *order).sortWithinPartitions(*order)
+             .withColumn("_part", F.spark_partition_id())
+             .mapInPandas(_checkouts_before, schema)
+             .checkpoint(eager=False))
+    totals = local.groupBy("session_id", "_part").agg(
+        F.count_if(F.col("event_type") == "checkout").alias("_n"))
+    earlier = (Window.partitionBy("session_id").orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("session_id", "_part",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["session_id", "_part"])
+            .select(*cols, (F.col("_offset") + F.col("_before")).alias("segment")))
+
+
+def replayed_lines(t: ShopTables, hot_session_events: int = HOT_SESSION_EVENTS) -> DataFrame:
     """One row per (session_id, segment, sku) touched by an add, with the
     cart's number, its first add, its closing checkout and the line's final
     quantity (possibly 0).
@@ -61,14 +132,19 @@ def replayed_lines(t: ShopTables) -> DataFrame:
     events); the lines are then hash-aggregated per (session, segment, sku)
     -- a line's quantity is the sum of its adds after its last remove -- and
     the per-cart values are windows over the much smaller line rows.
+    Sessions with more than ``hot_session_events`` cart events get their
+    segments from a range-partitioned running count instead of a window,
+    so no session has to fit in one task.
     """
     ev = _cart_events(t)
+    hot = _hot_sessions(t, hot_session_events)
+    if hot is None:
+        ev = _segments_in_order(ev)
+    else:
+        ev = (_segments_in_order(ev.join(hot, "session_id", "left_anti"))
+              .unionByName(_segments_by_ranges(ev.join(hot, "session_id", "left_semi"))))
     pos = F.struct("created_at", "event_id")
     kind = F.col("event_type")
-    is_checkout = (kind == "checkout").cast("int")
-    running = (Window.partitionBy("session_id").orderBy("created_at", "event_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = ev.withColumn("segment", F.sum(is_checkout).over(running) - is_checkout)
 
     role = F.when(kind == "checkout", F.lit("checkout")).otherwise(F.lit("line"))
     grouped = ev.groupBy("session_id", "segment", role.alias("role"), "sku").agg(
@@ -94,10 +170,11 @@ def replayed_lines(t: ShopTables) -> DataFrame:
             .withColumn("first_add", F.min("line_first_add").over(in_segment)))
 
 
-def cart_contents(t: ShopTables) -> DataFrame:
+def cart_contents(t: ShopTables, lines: DataFrame | None = None) -> DataFrame:
     """Final lines of every replayed cart with quantity > 0, and whether a
-    checkout closed the cart."""
-    lines = replayed_lines(t)
+    checkout closed the cart. ``lines`` may pass an already built
+    ``replayed_lines``."""
+    lines = lines if lines is not None else replayed_lines(t)
     return (lines.filter(F.col("quantity") > 0)
             .select("session_id", "cart_seq", "sku", "quantity",
                     F.col("checkout").isNotNull().alias("closed_by_checkout")))

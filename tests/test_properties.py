@@ -50,10 +50,12 @@ def _expected(generated):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(generated=events_strategy, partitions=st.integers(1, 4))
-def test_replay_matches_sequential(spark, generated, partitions):
+@given(generated=events_strategy, partitions=st.integers(1, 4),
+       hot=st.sampled_from([0, 3, 1_000_000]))
+def test_replay_matches_sequential(spark, generated, partitions, hot):
     t = ShopTables(spark, None, {"event_log": _frame(spark, generated, partitions)})
-    got = {tuple(r) for r in lifecycle.cart_contents(t).collect()}
+    lines = lifecycle.replayed_lines(t, hot_session_events=hot)
+    got = {tuple(r) for r in lifecycle.cart_contents(t, lines=lines).collect()}
     assert got == _expected(generated)
 
 
