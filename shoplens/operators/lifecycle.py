@@ -54,6 +54,7 @@ def _cart_events(t: ShopTables) -> DataFrame:
 
 
 HOT_SESSION_EVENTS = 1_000_000
+HOT_SKU_LINES = 1_000_000
 
 
 def _segments_in_order(ev: DataFrame) -> DataFrame:
@@ -64,14 +65,36 @@ def _segments_in_order(ev: DataFrame) -> DataFrame:
     return ev.withColumn("segment", F.sum(is_checkout).over(running) - is_checkout)
 
 
+def cart_event_extremes(t: ShopTables) -> dict[str, int]:
+    """Upper bounds on the cart events of one session and the cart adds of
+    one SKU, computed once per table bundle. A log no larger than the
+    smallest hot threshold bounds both by its row count (one cheap count);
+    otherwise one job of two partial aggregations finds the exact maxima."""
+    def compute():
+        total = t.event_log.count()
+        if total <= min(HOT_SESSION_EVENTS, HOT_SKU_LINES):
+            return {"session": total, "sku": total}
+        cart = t.event_log.filter(F.col("event_type").isin(*CART_EVENT_TYPES))
+        per_session = (cart.filter(F.col("session_id").isNotNull()).groupBy("session_id")
+                       .agg(F.count(F.lit(1)).alias("n"))
+                       .agg(F.max("n").alias("n")).select(F.lit("session").alias("k"), "n"))
+        per_sku = (cart.filter(F.col("event_type") == "cart_add").groupBy("sku")
+                   .agg(F.count(F.lit(1)).alias("n"))
+                   .agg(F.max("n").alias("n")).select(F.lit("sku").alias("k"), "n"))
+        found = {r.k: r.n or 0 for r in per_session.unionByName(per_sku).collect()}
+        return {"session": found.get("session", 0), "sku": found.get("sku", 0)}
+    return t.fact("cart_event_extremes", compute)
+
+
 def _hot_sessions(t: ShopTables, threshold: int) -> DataFrame | None:
-    """Sessions with more than ``threshold`` cart events (copies counted, so
-    an upper bound), or None when there is none. One partial aggregation."""
+    """Sessions with more than ``threshold`` cart events, or None when the
+    largest session is below it."""
+    if cart_event_extremes(t)["session"] <= threshold:
+        return None
     counts = (t.event_log.filter(F.col("session_id").isNotNull()
                                  & F.col("event_type").isin(*CART_EVENT_TYPES))
               .groupBy("session_id").agg(F.count(F.lit(1)).alias("n")))
-    hot = counts.filter(F.col("n") > threshold).select("session_id")
-    return None if hot.isEmpty() else hot
+    return counts.filter(F.col("n") > threshold).select("session_id")
 
 
 def _checkouts_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -244,7 +267,7 @@ def _fold_hot(lines: DataFrame) -> DataFrame:
     return _fold(placed.filter(candidate)).unionByName(rejected)
 
 
-def allocated_lines(t: ShopTables, hot_sku_lines: int = 1_000_000) -> DataFrame:
+def allocated_lines(t: ShopTables, hot_sku_lines: int = HOT_SKU_LINES) -> DataFrame:
     """Checkout lines with the allocation decision and their checkout's
     time, id and user (for pricing).
 
@@ -283,11 +306,8 @@ def allocated_lines(t: ShopTables, hot_sku_lines: int = 1_000_000) -> DataFrame:
 
 def _may_have_hot_skus(t: ShopTables, hot_sku_lines: int) -> bool:
     """Whether some SKU has more cart adds than ``hot_sku_lines``: every cart
-    line needs an add, so otherwise no SKU can have that many lines. One
-    partially aggregated pass over the cart adds."""
-    adds = t.event_log.filter(F.col("event_type") == "cart_add").groupBy("sku").agg(
-        F.count(F.lit(1)).alias("n"))
-    return not adds.filter(F.col("n") > hot_sku_lines).isEmpty()
+    line needs an add, so otherwise no SKU can have that many lines."""
+    return cart_event_extremes(t)["sku"] > hot_sku_lines
 
 
 def allocate_stock(t: ShopTables) -> DataFrame:
