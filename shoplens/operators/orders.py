@@ -206,3 +206,31 @@ def user_directory(t: ShopTables) -> DataFrame:
         F.col("address.street").alias("street"), F.col("address.city").alias("city"),
         F.col("address.state").alias("state"), F.col("address.country").alias("country"),
         F.col("address.zip").alias("zip"), devices.alias("devices"))
+
+
+def repeat_purchase_rate(t: ShopTables, horizons: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Share of ordering customers (in percent, half up to 2 places) whose
+    second order came within N calendar days of their first, per horizon.
+
+    Each user's first two distinct order days come from a rank filter that
+    Spark runs as a per-partition group limit, so a customer with very many
+    orders sends two rows per map task, not all of them.
+    """
+    from pyspark.sql import Window
+
+    days = (t.shop_orders.filter(F.col("order_date").isNotNull() & F.col("user_id").isNotNull())
+            .select("user_id", "order_id", utc_day("order_date").alias("day")))
+    first_two = (days.withColumn("rk", F.row_number().over(
+        Window.partitionBy("user_id").orderBy("day", "order_id"))).filter(F.col("rk") <= 2))
+    per_user = first_two.groupBy("user_id").agg(
+        F.min("day").alias("first_day"),
+        F.max(F.when(F.col("rk") == 2, F.col("day"))).alias("second_day"))
+    gap = F.datediff(F.col("second_day"), F.col("first_day"))
+    out = per_user.agg(F.count(F.lit(1)).alias("customers"), *[
+        F.count_if(gap <= h).alias(f"within_{h}") for h in horizons])
+    rows = [F.struct(F.lit(h).alias("horizon_days"),
+                     _pct(F.col(f"within_{h}"), F.col("customers")).alias("pct_repeat"))
+            for h in horizons]
+    return (out.select("customers", F.explode(F.array(*rows)).alias("r"))
+            .select(F.col("r.horizon_days").cast("int").alias("horizon_days"), "customers",
+                    "r.pct_repeat"))

@@ -291,3 +291,7 @@ def cart_conversion_model(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return models.product_recommendations(tables(spark, root))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return orders.repeat_purchase_rate(tables(spark, root))
