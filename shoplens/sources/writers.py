@@ -21,20 +21,31 @@ def new_version_path(base: str) -> str:
     return f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, base: str, version_path: str) -> None:
-    """Point ``base`` at a completely written version folder."""
-    (spark.createDataFrame([(version_path,)], "path string")
+def publish(spark: SparkSession, base: str, version_path: str, mark: int | None = None) -> None:
+    """Point ``base`` at a completely written version folder; ``mark`` may
+    record how far the version reaches (such as the last merged batch)."""
+    (spark.createDataFrame([(version_path, mark)], "path string, mark bigint")
      .coalesce(1).write.mode("overwrite").json(f"{base.rstrip('/')}/{POINTER}"))
 
 
-def current_version(spark: SparkSession, base: str) -> str | None:
+def _pointer(spark: SparkSession, base: str):
     try:
-        row = spark.read.schema("path string").json(f"{base.rstrip('/')}/{POINTER}").first()
+        return spark.read.schema("path string, mark bigint").json(
+            f"{base.rstrip('/')}/{POINTER}").first()
     except Exception:  # no pointer yet
         return None
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    row = _pointer(spark, base)
     return row["path"] if row else None
 
 
+def current_mark(spark: SparkSession, base: str) -> int | None:
+    row = _pointer(spark, base)
+    return row["mark"] if row else None
+
+
 # JSON keeps full microsecond timestamps (Spark's default writes milliseconds).
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

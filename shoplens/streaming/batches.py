@@ -2,8 +2,10 @@
 
 Every micro-batch writes its rows under ``.../batch=<id>`` with overwrite,
 so a batch replayed after a restart replaces its own output instead of
-adding to it. Final results are computed from the stored batches with the
-same operators as the batch jobs, so the stream and batch answers agree.
+adding to it. Merged state (the VIEWED edges) is compacted periodically
+into a published snapshot that records the last batch it includes. Final
+results are computed from the stored batches with the same operators as the
+batch jobs, so the stream and batch answers agree.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from shoplens.functions.events import EVENT_COLUMNS
 from shoplens.operators import graph
 from shoplens.operators.activity import popularity_from_views, resolved_views
 from shoplens.sources.tables import ShopTables
-from shoplens.sources.writers import publish, read_current, new_version_path
+from shoplens.sources.writers import current_mark, new_version_path, publish, read_current
 
 EDGE_COLUMNS = ("edge_type", "user_id", "target", "event_id", "first_ts", "last_ts")
 
@@ -68,33 +70,73 @@ def merge_viewed(partials: DataFrame) -> DataFrame:
         F.max_by("last_ts", "last_id").alias("last_ts"))
 
 
-def graph_edges_batch(batch: DataFrame, batch_id: int, t: ShopTables, out: str) -> None:
-    """Append one batch's event edges and merge its VIEWED edges into the stored set."""
-    spark = batch.sparkSession
+def graph_edges_batch(batch: DataFrame, batch_id: int, t: ShopTables, out: str,
+                      compact_every: int = 10) -> None:
+    """Store one batch's event edges and VIEWED partials under its batch id;
+    every ``compact_every`` batches, merge the VIEWED partials into a new
+    published VIEWED snapshot. A batch costs work in its own size; only the
+    periodic merge touches the whole VIEWED set."""
     bt = t.with_tables(event_log=batch.select(*EVENT_COLUMNS))
     _event_edges(bt).write.mode("overwrite").parquet(_batch_path(f"{out}/event_edges", batch_id))
-    partials = _viewed_partials(bt)
+    _viewed_partials(bt).write.mode("overwrite").parquet(
+        _batch_path(f"{out}/viewed_partials", batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        compact_viewed(batch.sparkSession, out, batch_id)
+
+
+def _viewed_since(spark: SparkSession, out: str, through: int | None,
+                  upto: int | None = None) -> DataFrame | None:
+    """VIEWED partials of batches after ``through`` (and up to ``upto``)."""
     try:
-        stored = read_current(spark, f"{out}/viewed")
-        partials = stored.unionByName(partials)
-    except FileNotFoundError:
-        pass
+        partials = spark.read.parquet(f"{out}/viewed_partials")
+    except Exception:  # no batch stored yet
+        return None
+    if through is not None:
+        partials = partials.filter(F.col("batch") > through)
+    if upto is not None:
+        partials = partials.filter(F.col("batch") <= upto)
+    return partials.drop("batch")
+
+
+def _merged_viewed(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame | None:
+    through = current_mark(spark, f"{out}/viewed")
+    parts = []
+    if through is not None:
+        parts.append(read_current(spark, f"{out}/viewed"))
+    recent = _viewed_since(spark, out, through, upto)
+    if recent is not None:
+        parts.append(recent)
+    if not parts:
+        return None
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merge_viewed(merged)
+
+
+def compact_viewed(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Merge the published VIEWED set with the partials of later batches up
+    to ``batch_id`` into a new version. Re-running it gives the same rows."""
+    merged = _merged_viewed(spark, out, upto=batch_id)
+    if merged is None:
+        return
     path = new_version_path(f"{out}/viewed")
-    merge_viewed(partials).write.mode("error").parquet(path)
-    publish(spark, f"{out}/viewed", path)
+    merged.write.mode("error").parquet(path)
+    publish(spark, f"{out}/viewed", path, mark=batch_id)
 
 
 def start_graph_edges(events: DataFrame, t: ShopTables, out: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    return _start(events, lambda df, bid: graph_edges_batch(df, bid, t, out), checkpoint,
-                  available_now)
+                      available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+    return _start(events, lambda df, bid: graph_edges_batch(df, bid, t, out, compact_every),
+                  checkpoint, available_now)
 
 
 def read_graph_edges(spark: SparkSession, out: str) -> DataFrame:
-    """Final edge set: event edges once per event, VIEWED as merged."""
+    """Final edge set: event edges once per event, VIEWED as merged from the
+    published set and the partials of later batches."""
     events = (spark.read.parquet(f"{out}/event_edges").drop("batch")
               .dropDuplicates(["edge_type", "event_id"]))
-    viewed = read_current(spark, f"{out}/viewed").select(
+    viewed = _merged_viewed(spark, out).select(
         F.lit("VIEWED").alias("edge_type"), "user_id",
         F.col("product_id").cast("string").alias("target"),
         F.lit(None).cast("bigint").alias("event_id"), "first_ts", "last_ts")
