@@ -122,3 +122,18 @@ def typed_table_load(spark: SparkSession, root: str) -> DataFrame:
     for df in counts[1:]:
         out = out.unionByName(df)
     return out
+
+
+def scan_specs(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Spec documents exported from the document store, read with the
+    declared schema: documents without a SKU are dropped and a missing
+    attribute map becomes an empty one."""
+    from shoplens.sources.schemas import PRODUCT_SPECS
+    from shoplens.sources.writers import JSON_OPTIONS
+
+    reader = spark.read.schema(PRODUCT_SPECS).format(fmt)
+    if fmt == "json":
+        reader = reader.options(**JSON_OPTIONS)
+    empty = F.create_map().cast("map<string,string>")
+    return (reader.load(path).filter(F.col("sku").isNotNull())
+            .withColumn("attributes", F.coalesce(F.col("attributes"), empty)))
