@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.session import checkpoint_dir
@@ -25,9 +25,9 @@ def dense_rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank",
     """Add ``name`` = 1-based position of each row in ``order`` (which must
     be a total order, i.e. end with a unique key).
 
-    With ``eager=False`` nothing runs until the result is used; the numbered
-    rows are then checkpointed by the first job that computes them, and the
-    counts and the numbers read the same range-partitioned shuffle output.
+    With ``eager=False`` the numbering runs in the job that counts the rows
+    per partition, which also checkpoints them; the numbers then read the
+    same checkpointed partitions.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -37,11 +37,14 @@ def dense_rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank",
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_mono", F.monotonically_increasing_id())
                 .checkpoint(eager=eager))
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a tiny frame, offsets by a window over it.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
-                           .alias("_offset"))
+    # Per-partition row counts, like RDD.zipWithIndex: one small number per
+    # partition comes back to the driver and goes out as broadcast offsets.
+    sizes = dict(numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).collect())
+    offsets, running = [], 0
+    for part in range(n):
+        offsets.append((part, running))
+        running += sizes.get(part, 0)
+    offsets = spark.createDataFrame(offsets, "_part int, _offset bigint")
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
     return (numbered.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + local + 1)

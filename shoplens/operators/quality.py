@@ -349,9 +349,8 @@ def chronology_violations(t: ShopTables, start: str | dt.date = "2025-02-01",
 def traffic_shape(t: ShopTables) -> DataFrame:
     """Views per cart add, adds per checkout, and the share of resolved views
     that go to the top tenth of viewed products."""
-    from pyspark.sql import Window
-
     from shoplens.operators.activity import resolved_views
+    from shoplens.operators.keys import dense_rank_by
 
     typed = t.event_log.filter(F.col("event_type").isin("view", "cart_add", "checkout"))
     per_type = typed.groupBy("event_type").agg(F.count_distinct("event_id").alias("n"))
@@ -361,12 +360,11 @@ def traffic_shape(t: ShopTables) -> DataFrame:
         F.sum(F.when(F.col("event_type") == "checkout", F.col("n"))).alias("checkouts"))
     per_product = (resolved_views(t).groupBy("product_id")
                    .agg(F.count_distinct("event_id").alias("views")))
-    # One row per viewed product: a catalog-sized frame, ranked in one task.
-    ranked = (per_product
-              .withColumn("rk", F.row_number().over(Window.orderBy(F.col("views").desc(),
-                                                                   "product_id")))
-              .withColumn("n_products", F.count(F.lit(1)).over(Window.partitionBy())))
-    top_n = F.ceil(F.col("n_products") * F.lit(0.1).cast("decimal(3,1)"))
+    # Rank products by views with range partitioning, not a one-task window.
+    ranked = dense_rank_by(per_product, [F.col("views").desc(), F.col("product_id").asc()],
+                           name="rk")
+    n_products = ranked.agg(F.max("rk")).first()[0] or 0
+    top_n = -(-n_products // 10)
     share = ranked.agg(F.try_divide(
         F.sum(F.when(F.col("rk") <= top_n, F.col("views"))).cast("double"),
         F.sum("views").cast("double")).alias("top_decile_view_share"))

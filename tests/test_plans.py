@@ -12,8 +12,7 @@ import pytest
 
 from shoplens.plans import jobs
 
-# Catalog-sized frames may be ranked in one task: one row per viewed product.
-WHOLE_TABLE_WINDOW_ALLOWED = {"traffic_shape"}
+WHOLE_TABLE_WINDOW_ALLOWED: set[str] = set()
 # Iterative jobs run many plans; they are checked by their own tests.
 SKIPPED = {"product_rank", "co_purchase_components", "cart_conversion_model",
            "product_recommendations", "assign_keys", "sample_order_lines", "tables",
@@ -51,5 +50,8 @@ def test_event_scan_is_pruned_and_filtered(spark, sf_small):
 
 
 def test_global_window_is_detected(spark, sf_small):
-    assert GLOBAL_WINDOW.search(plan_text(jobs.traffic_shape(spark, sf_small)))
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    ranked = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert GLOBAL_WINDOW.search(plan_text(ranked))
     assert not GLOBAL_WINDOW.search(plan_text(jobs.cart_contents(spark, sf_small)))
