@@ -159,8 +159,10 @@ def co_purchase_components(t: ShopTables, max_iterations: int = 100) -> DataFram
 
     Min-label propagation on the bipartite order-product graph: an order takes
     the smallest label of its products, a product the smallest label of its
-    orders. Each round is two grouped minima; the labels are checkpointed each
-    round to cut the lineage, and the loop stops when no label changes.
+    orders, then jumps to its label's label, so long chains settle in about
+    log(length) rounds. Each round is two grouped minima and a join with the
+    catalog-sized label table; the labels are checkpointed each round to cut
+    the lineage, and the loop stops when no label changes.
     """
     from shoplens.session import checkpoint_dir
 
@@ -173,11 +175,16 @@ def co_purchase_components(t: ShopTables, max_iterations: int = 100) -> DataFram
                        .groupBy("order_id").agg(F.min("label").alias("order_label")))
         proposed = (pairs.join(order_label, "order_id")
                     .groupBy("product_id").agg(F.min("order_label").alias("proposed")))
-        updated = (labels.join(proposed, "product_id", "left")
-                   .select("product_id", F.least("label", F.coalesce("proposed", "label"))
-                           .alias("label"),
-                           (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label"))
-                           .alias("changed"))
+        spread = (labels.join(proposed, "product_id", "left")
+                  .select("product_id", "label",
+                          F.least("label", F.coalesce("proposed", "label")).alias("new")))
+        # Pointer jumping: a product's label may itself have a smaller label.
+        hop = spread.select(F.col("product_id").alias("new"), F.col("new").alias("hop"))
+        updated = (spread.join(hop, "new", "left")
+                   .select("product_id",
+                           F.least("new", F.coalesce("hop", "new")).alias("next"), "label")
+                   .select("product_id", F.col("next").alias("label"),
+                           (F.col("next") < F.col("label")).alias("changed"))
                    .checkpoint())
         changed = updated.filter("changed").limit(1).count()
         labels = updated.select("product_id", "label")

@@ -233,3 +233,21 @@ def test_allocation_equals_sequential_walk(spark, hot_sku_lines):
         if r.accepted:
             accepted[r.sku] += r.quantity
     assert all(q <= stock.get(sku, 0) for sku, q in accepted.items())
+
+
+def test_components_follow_long_chains(spark):
+    # Made-up catalog and orders: order k holds products k and k + 1, so all
+    # products form one chain; products 100 and 101 share a separate order.
+    chain = 40
+    variants = spark.createDataFrame(
+        [(f"s{p}", p) for p in list(range(1, chain + 2)) + [100, 101]],
+        "sku string, product_id bigint")
+    products = variants.select("product_id")
+    lines = [(k * 10 + i, k, f"s{p}", 1) for k in range(1, chain + 1)
+             for i, p in enumerate((k, k + 1))] + [(9001, 900, "s100", 1), (9002, 900, "s101", 1)]
+    items = spark.createDataFrame(lines, "order_item_id bigint, order_id bigint, sku string, quantity int")
+    t = ShopTables(spark, None, {"variants": variants, "products": products, "order_items": items})
+    got = {r.product_id: (r.component_id, r.component_size)
+           for r in insights.co_purchase_components(t).collect()}
+    assert all(got[p] == (1, chain + 1) for p in range(1, chain + 2))
+    assert got[100] == (100, 2) and got[101] == (100, 2)
