@@ -3,17 +3,19 @@
 Cart replay (``cart_contents``, ``cart_lifecycle``)
     A session's cart events are replayed in (created_at, event_id) order. A
     checkout closes the current cart; the next add opens a new one. An add
-    increments its (cart, sku) line, a remove deletes the whole line. The
-    replay is expressed with window functions over one hash partitioning by
-    ``session_id``: every window and aggregation below is keyed by a superset
-    of ``session_id``, so the event log is shuffled once. Sessions are short;
-    the hot *user* spreads over many sessions.
-
-    * segment   = number of checkouts strictly before the event in its session;
-    * a line's quantity = sum of its adds after the last remove of that SKU in
-      the segment (a remove deletes the whole line);
-    * cart_seq  = running count of segments that have an add, so carts are
-      numbered 1, 2, ... in creation order.
+    increments its (cart, sku) line, a remove deletes the whole line.
+
+    * segment   = number of checkouts strictly before the event in its
+      session -- the only value that needs the events in order (one window
+      over one hash partitioning by ``session_id``);
+    * a line's quantity = sum of its adds after the last remove of that SKU
+      in the segment -- a hash aggregation per (session, segment, sku);
+    * cart_seq  = rank of the segment among the session's segments with an
+      add -- a window over the much smaller line rows.
+
+    The hot *user* spreads over many sessions. A session too large for one
+    task (see ``HOT_SESSION_EVENTS``) gets its segments from a
+    range-partitioned running count instead of a window.
 
 Stock allocation (``allocate_stock``)
     Per SKU, checkout lines are taken in checkout order and accepted while the
@@ -22,7 +24,8 @@ Stock allocation (``allocate_stock``)
     first and third). SKUs whose whole demand fits their stock are accepted
     with a window sum; only the lines of over-demanded SKUs are folded, in
     partitions sorted by (sku, checkout time), by a pandas function that
-    keeps one running stock value, never a whole SKU's lines.
+    keeps one running stock value, never a whole SKU's lines. For a SKU with
+    very many lines only those that could still be accepted are folded.
 """
 
 from __future__ import annotations
@@ -53,6 +56,7 @@ def _cart_events(t: ShopTables) -> DataFrame:
     return events.dropDuplicates(["session_id", "event_id"])
 
 
+# Group sizes above which a session or a SKU takes the range-partitioned path.
 HOT_SESSION_EVENTS = 1_000_000
 HOT_SKU_LINES = 1_000_000
 
