@@ -40,3 +40,11 @@ def test_append_fills_declared_defaults(spark, tmp_path):
     stored = spark.read.schema(EVENT_LOG).parquet(path)
     assert stored.count() == 2
     assert stored.filter(F.col("created_at") == F.lit(now)).count() == 2
+
+
+def test_guard_lists_tables_that_hold_rows(spark):
+    from shoplens.operators.quality import non_empty_tables
+    t = ShopTables(spark, os.path.join(data_dir(), "sf0.001"))
+    assert len(non_empty_tables(t)) == 12
+    emptied = t.with_tables(carts=t.carts.limit(0), event_log=t.event_log.limit(0))
+    assert set(non_empty_tables(emptied)) == set(non_empty_tables(t)) - {"carts", "event_log"}
