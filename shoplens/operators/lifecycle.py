@@ -218,28 +218,32 @@ _LINE_COLUMNS = ("session_id", "cart_seq", "sku", "quantity", "co_ts", "co_id",
 def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Greedy allocation over a partition sorted by (sku, checkout time, id).
 
-    Only the current SKU's remaining stock is held, so a SKU with very many
-    lines streams through in Arrow batches instead of being gathered.
+    Lines of SKUs whose whole demand fits their stock are accepted without a
+    loop; for the others only the current SKU's remaining stock is carried,
+    so a SKU with very many lines streams through in Arrow batches instead
+    of being gathered.
     """
     current, remaining = None, 0
     for lines in batches:
-        accepted = []
-        for sku, qty, stock in zip(lines["sku"].to_numpy(), lines["quantity"].to_numpy(),
-                                   lines["stock"].to_numpy()):
+        accepted = (lines["demand"] <= lines["stock"]).to_numpy().copy()
+        for i in np.flatnonzero(~accepted):
+            sku, qty = lines["sku"].iat[i], int(lines["quantity"].iat[i])
             if sku != current:
-                current, remaining = sku, int(stock)
-            ok = qty <= remaining
-            if ok:
-                remaining -= int(qty)
-            accepted.append(bool(ok))
+                current, remaining = sku, int(lines["stock"].iat[i])
+            if qty <= remaining:
+                remaining -= qty
+                accepted[i] = True
         out = lines[list(_LINE_COLUMNS)].copy()
         out["accepted"] = accepted
         yield out
 
 
 def _fold(lines: DataFrame) -> DataFrame:
-    """Greedy allocation of lines (with a ``stock`` column) per SKU in order."""
-    return (lines.select(*_LINE_COLUMNS, "stock")
+    """Greedy allocation of lines (with ``stock`` and ``demand``) per SKU in order.
+
+    The explicit repartition keeps every line of a SKU in one partition
+    (adaptive skew splitting applies to joins, not to it)."""
+    return (lines.select(*_LINE_COLUMNS, "stock", "demand")
             .repartition("sku")
             .sortWithinPartitions("sku", "co_ts", "co_id")
             .mapInPandas(_fold_partition, _FOLD_SCHEMA))
@@ -259,7 +263,7 @@ def _fold_hot(lines: DataFrame) -> DataFrame:
 
     order = [F.col(c).asc_nulls_last() for c in
              ("sku", "quantity", "co_ts", "co_id", "session_id", "cart_seq")]
-    ranked = dense_rank_by(lines.select(*_LINE_COLUMNS, "stock"), order, name="pos",
+    ranked = dense_rank_by(lines.select(*_LINE_COLUMNS, "stock", "demand"), order, name="pos",
                            eager=False)
     starts = ranked.groupBy("sku", "quantity").agg(F.min("pos").alias("first_pos"))
     placed = ranked.join(starts, ["sku", "quantity"])
@@ -275,9 +279,10 @@ def allocated_lines(t: ShopTables, hot_sku_lines: int = HOT_SKU_LINES) -> DataFr
     """Checkout lines with the allocation decision and their checkout's
     time, id and user (for pricing).
 
-    SKUs whose demand fits their stock are accepted outright; over-demanded
-    SKUs are folded, and those with more than ``hot_sku_lines`` lines go
-    through the prefix pruning of ``_fold_hot`` first.
+    One pass: a window gives each SKU's demand, the stock is joined, and a
+    partition-wise fold accepts fitting SKUs outright and walks the others.
+    SKUs with more than ``hot_sku_lines`` lines go through the prefix pruning
+    of ``_fold_hot`` first.
     """
     lines = (replayed_lines(t)
              .filter((F.col("quantity") > 0) & F.col("checkout").isNotNull())
@@ -290,22 +295,16 @@ def allocated_lines(t: ShopTables, hot_sku_lines: int = HOT_SKU_LINES) -> DataFr
         .cast("bigint").alias("stock"))
     # One shuffle by SKU serves the demand total, the line count and the split.
     per_sku = Window.partitionBy("sku")
-    known = (lines.filter(F.col("sku").isNotNull())
+    # A line without a SKU matches no stock row: stock 0, always rejected.
+    known = (lines
              .withColumn("demand", F.sum("quantity").over(per_sku))
              .withColumn("n_lines", F.count(F.lit(1)).over(per_sku))
              .join(stock, "sku", "left")
              .withColumn("stock", F.coalesce(F.col("stock"), F.lit(0).cast("bigint"))))
-    fits = F.col("demand") <= F.col("stock")
-    hot = F.col("n_lines") > hot_sku_lines
-    easy = known.filter(fits).select(*_LINE_COLUMNS).withColumn("accepted", F.lit(True))
-    # A line without a SKU matches no stock row and is always rejected.
-    unknown = (lines.filter(F.col("sku").isNull()).select(*_LINE_COLUMNS)
-               .withColumn("accepted", F.lit(False)))
     if not _may_have_hot_skus(t, hot_sku_lines):
-        return easy.unionByName(_fold(known.filter(~fits))).unionByName(unknown)
-    folded = _fold(known.filter(~fits & ~hot))
-    hot_folded = _fold_hot(known.filter(~fits & hot))
-    return easy.unionByName(folded).unionByName(hot_folded).unionByName(unknown)
+        return _fold(known)
+    hot = F.col("n_lines") > hot_sku_lines
+    return _fold(known.filter(~hot)).unionByName(_fold_hot(known.filter(hot)))
 
 
 def _may_have_hot_skus(t: ShopTables, hot_sku_lines: int) -> bool:
