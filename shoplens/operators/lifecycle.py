@@ -21,11 +21,11 @@ Stock allocation (``allocate_stock``)
     Per SKU, checkout lines are taken in checkout order and accepted while the
     remaining stock covers the whole line; a rejected line consumes nothing.
     This is not a running sum (stock 5 with requests 3, 4, 2 accepts the
-    first and third). SKUs whose whole demand fits their stock are accepted
-    with a window sum; only the lines of over-demanded SKUs are folded, in
-    partitions sorted by (sku, checkout time), by a pandas function that
-    keeps one running stock value, never a whole SKU's lines. For a SKU with
-    very many lines only those that could still be accepted are folded.
+    first and third). A window gives each SKU's demand; one pandas pass over
+    partitions sorted by (sku, checkout time) accepts SKUs whose demand fits
+    their stock without a loop and walks the others keeping one running
+    stock value, never a whole SKU's lines. For a SKU with very many lines
+    only those that could still be accepted are folded.
 """
 
 from __future__ import annotations
