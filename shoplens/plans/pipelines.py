@@ -127,7 +127,7 @@ EDGE_BUILDERS = {
 }
 
 
-def run_graph_export(t: ShopTables, base: str, parallel_writes: int = 4) -> DataFrame:
+def run_graph_export(t: ShopTables, base: str, parallel_writes: int = 8) -> DataFrame:
     """Write every vertex label and edge type to its own folder in a new
     graph version, check vertex keys, then publish the version.
 
