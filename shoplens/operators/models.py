@@ -27,6 +27,8 @@ CART_FEATURES = ("n_view", "n_search", "n_cart_add", "n_cart_remove", "n_items",
                  "basket_value", "max_price", "inactive_items", "unknown_items",
                  "short_items", "min_stock", "session_minutes", "has_device")
 
+_INT_MAX = 2**31 - 1
+
 # Implicit-feedback weight of each interaction kind.
 AFFINITY_WEIGHTS = {"view": 1.0, "cart_add": 3.0, "purchase": 5.0}
 
@@ -143,7 +145,11 @@ def affinities(t: ShopTables) -> DataFrame:
 def fit_recommender(interactions: DataFrame, rank: int = 16, iterations: int = 10,
                     seed: int = 7):
     """Implicit ALS on log-damped affinities (a heavy user's thousands of
-    views should not drown the signal of a purchase). ALS needs 32-bit ids."""
+    views should not drown the signal of a purchase). ALS needs 32-bit ids;
+    larger ids are refused rather than wrapped."""
+    bounds = interactions.agg(F.max(F.abs("user_id")), F.max(F.abs("product_id"))).first()
+    if any(v is not None and v > _INT_MAX for v in bounds):
+        raise ValueError("user_id and product_id must fit in 32 bits for ALS")
     als = ALS(userCol="user_id", itemCol="product_id", ratingCol="affinity",
               implicitPrefs=True, rank=rank, maxIter=iterations, regParam=0.05, alpha=40.0,
               coldStartStrategy="drop", seed=seed)
