@@ -251,3 +251,35 @@ def test_components_follow_long_chains(spark):
            for r in insights.co_purchase_components(t).collect()}
     assert all(got[p] == (1, chain + 1) for p in range(1, chain + 2))
     assert got[100] == (100, 2) and got[101] == (100, 2)
+
+
+def _python_payload_map(text):
+    """Reference parse: JSON objects to {key: text}, anything else to raw."""
+    import json
+    if text is None:
+        return {}
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return {"raw": text}
+    if not isinstance(value, dict):
+        return {"raw": text}
+    return {k: (v if isinstance(v, str) or v is None else json.dumps(v, separators=(",", ":")))
+            for k, v in value.items()}
+
+
+def test_normalized_payloads_match_python_json(odd):
+    got = {r.event_id: (r.metadata, r.ts, r.created_at)
+           for r in activity.normalize_events(odd).collect()}
+    raw = {r.event_id: (r.metadata_json, r.created_at) for r in odd.event_log.collect()}
+    assert set(got) == set(raw)
+    for event_id, (payload, created) in raw.items():
+        metadata, ts, _ = got[event_id]
+        assert metadata == _python_payload_map(payload), payload
+        if created is None:
+            assert ts is None
+        else:
+            stamp = created.astimezone(dt.timezone.utc) if created.tzinfo else created
+            want = stamp.strftime("%Y-%m-%dT%H:%M:%S") + (
+                f".{stamp.microsecond:06d}" if stamp.microsecond else "")
+            assert ts == want
