@@ -283,3 +283,19 @@ def test_normalized_payloads_match_python_json(odd):
             want = stamp.strftime("%Y-%m-%dT%H:%M:%S") + (
                 f".{stamp.microsecond:06d}" if stamp.microsecond else "")
             assert ts == want
+
+
+def test_quantiles_keep_rank_error_within_one_percent(spark):
+    t = ShopTables(spark, os.path.join(data_dir(), "sf0.1"))
+    totals = defaultdict(list)
+    for r in t.shop_orders.filter(F.col("total_amount").isNotNull()).select(
+            "shipping_option", "total_amount").collect():
+        totals[r.shipping_option].append(float(r.total_amount))
+    got = {(r.shipping_option, r.p): r.value for r in insights.order_total_quantiles(t).collect()}
+    assert set(got) == {(o, p) for o in totals for p in (0.5, 0.9, 0.99)}
+    for (option, p), value in got.items():
+        values = np.sort(np.array(totals[option]))
+        n = len(values)
+        at_most = np.searchsorted(values, value, side="right") / n
+        at_least = (n - np.searchsorted(values, value, side="left")) / n
+        assert at_most >= p - 0.01 and at_least >= 1 - p - 0.01
