@@ -129,15 +129,19 @@ def assign_keys(t: ShopTables, start: int | None = None,
                          (F.lit(first) + F.col("rank") - 1).cast("bigint").alias("order_id"))
 
 
-def sample_order_lines(t: ShopTables, rate: float | str = "0.10", seed: int = 42) -> DataFrame:
-    """Every line of exactly ``floor(n * rate)`` orders chosen without
-    replacement by a seeded hash of the order id."""
+def sample_orders(t: ShopTables, rate: float | str = "0.10", seed: int = 42) -> DataFrame:
+    """Exactly ``floor(n * rate)`` of the n distinct order ids, without
+    replacement: those first in the order of a seeded hash of the id (ties
+    by id), so the choice depends only on the seed and the ids."""
     ids = t.shop_orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     n = ids.count()
     k = int(Decimal(n) * Decimal(str(rate)))
-    if k == 0:
-        return t.order_items.limit(0)
     order = [F.xxhash64(F.lit(seed), F.col("order_id")).asc(), F.col("order_id").asc()]
-    chosen = dense_rank_by(ids, order).filter(F.col("rank") <= k).select("order_id")
+    return dense_rank_by(ids, order).filter(F.col("rank") <= k).select("order_id")
+
+
+def sample_order_lines(t: ShopTables, rate: float | str = "0.10", seed: int = 42) -> DataFrame:
+    """Every line of the orders ``sample_orders`` picks."""
+    chosen = sample_orders(t, rate, seed)
     return (t.order_items.join(chosen, "order_id", "left_semi")
             .select("order_item_id", "order_id", "sku", "quantity"))

@@ -106,6 +106,19 @@ def test_pagerank_matches_power_iteration(spark, sf_small):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
+def test_sample_picks_exactly_the_share(odd):
+    from decimal import Decimal
+    n = odd.shop_orders.select("order_id").distinct().count()
+    for rate in ("0.10", "0.333", "0"):
+        chosen = checkout.sample_orders(odd, rate=rate, seed=11)
+        ids = [r.order_id for r in chosen.collect()]
+        assert len(ids) == len(set(ids)) == int(Decimal(n) * Decimal(rate))
+    again = checkout.sample_orders(odd.with_tables(shop_orders=odd.shop_orders.repartition(7)),
+                                   rate="0.10", seed=11)
+    first = checkout.sample_orders(odd, rate="0.10", seed=11)
+    assert {r.order_id for r in again.collect()} == {r.order_id for r in first.collect()}
+
+
 def test_sample_is_exact_and_repeatable(odd):
     orders = odd.shop_orders.select("order_id").distinct().count()
     a = checkout.sample_order_lines(odd, rate="0.10", seed=7)
