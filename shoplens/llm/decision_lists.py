@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.statistics import features, with_counts
+from shoplens.llm.statistics import document_counts, features
 from shoplens.llm.text import documents, saved
 
 # A condition: name of a statistic, ">=" or "<=", threshold. A rule: conditions that all hold.
@@ -109,7 +109,7 @@ def base_failed() -> Column:
 
 def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Base counts of all documents, and whether the base rules and the learnt rules keep them."""
-    counts = saved(with_counts(documents(spark, sf_dir)), "counts")
+    counts = saved(document_counts(documents(spark, sf_dir)), "counts")
     keep = fit_rules(counts, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     judged = counts.select("*", *(c.alias(n) for n, c in features().items()))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.statistics import features, with_counts
+from shoplens.llm.statistics import document_counts, features, with_counts
 from shoplens.llm.text import documents, held_out, saved
 
 ACCEPTED_FROM = 0.7
@@ -126,9 +126,14 @@ def quality_score(model: QualityModel) -> Column:
     return score(F.array(*features().values()))
 
 
+def accepted(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of docs whose text scores at least ACCEPTED_FROM."""
+    return with_counts(docs).where(quality_score(model) >= ACCEPTED_FROM).select("row.*")
+
+
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality scores of all documents, learnt from three quarters of the labelled ones."""
-    counts = saved(with_counts(documents(spark, sf_dir)), "counts")
+    counts = saved(document_counts(documents(spark, sf_dir)), "counts")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = fit_quality_model(counts, labels.where(~held_out(F.col("doc_id"), 4, 2)))
     return counts.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"),

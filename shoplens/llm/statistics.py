@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
           "n_distinct_words", "n_capitals", "n_digits", "n_marks", "n_bars")
-COUNT_TYPES = ", ".join(f"{name} bigint" for name in COUNTS)
 # Characters of single bytes that are counted, by the name of their count.
 BYTES = {"n_symbols": b"#*$%&|<>", "n_capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "n_digits": b"0123456789",
          "n_marks": b"!?.,;:", "n_bars": b"|"}
@@ -73,15 +73,21 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts of each row's text."""
+    """row (all columns of docs as a struct) and the counts of each row's text."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = text_counts(batch.column("text"))
+            row = batch.column("row")
+            counts = text_counts(row.field("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(counts[name], pa.int64()) for name in COUNTS)],
-                names=["doc_id", *COUNTS])
+                [row, *(pa.array(counts[name], pa.int64()) for name in COUNTS)], names=["row", *COUNTS])
+
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(counted, StructType([*rows.schema, *(StructField(n, LongType()) for n in COUNTS)]))
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(counted, f"doc_id bigint, {COUNT_TYPES}")
+
+def document_counts(docs: DataFrame) -> DataFrame:
+    """doc_id and the counts of each row's text."""
+    return with_counts(docs.select(F.col("doc_id").cast("bigint"), "text")).select("row.doc_id", *COUNTS)
 
 
 def features() -> dict[str, Column]:

@@ -123,15 +123,18 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, at = lists(batch, "words")
-            spans, own = lists_of_structs(batch, "open")
-            for i in range(len(batch)):
-                runs = RunHashes(hashes[at[i]:at[i + 1]].astype(np.uint64))
-                anchor, start, n = (x[own[i]:own[i + 1]] for x in spans)
-                starts = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            (anchor, start, n), own = lists_of_structs(batch, "open")
+            starts = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            # Windows of row i are those of its stretches own[i] to own[i + 1].
+            ends = np.concatenate([[0], np.cumsum(n)])[own]
+            content = [RunHashes(hashes[at[i]:at[i + 1]].astype(np.uint64)).of(starts[ends[i]:ends[i + 1]], window)
+                       for i in range(len(batch))]
+            if content:
+                row = pa.array(np.repeat(np.arange(len(batch)), np.diff(ends)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column("doc_id")[i], len(starts)),
-                     pa.repeat(batch.column("text_hash")[i], len(starts)), pa.array(np.repeat(anchor, n)),
-                     pa.array(runs.of(starts, window).view(np.int64)), pa.array(starts.astype(np.int32))],
+                    [batch.column("doc_id").take(row), batch.column("text_hash").take(row),
+                     pa.array(np.repeat(anchor, n)), pa.array(np.concatenate(content).view(np.int64)),
+                     pa.array(starts.astype(np.int32))],
                     names=["doc_id", "text_hash", "anchor", "content", "start"])
 
     single = saved(hashed.join(open_stretches, ["doc_id", "text_hash"]).select(
