@@ -2,21 +2,21 @@
 
 A text is the set of its distinct shingles. Sets are sorted into bands by size, so that linked
 texts lie in one band or in neighbouring ones. For a band, the shingles are dealt to lanes by
-their hash, and each lane keeps the exclusive or of its shingles' 64-bit hashes. Every shingle
-that only one of two sets has changes one lane, so the number of lanes that differ is at most the
-size of the symmetric difference. As the threshold bounds that difference, linked texts agree
-in at least one lane (pigeonhole): the lanes are the keys of an equi-join, whose pairs are verified on the
-full sets.
-
-Lanes agree for no good reason when they hold nothing, or only shingles that very many texts
-share. Shingles that are frequent in a sample of texts therefore have a lane of their own. It and
-the empty lanes are left out wherever the pigeonhole holds without them, and used where it does
-not, so no link is lost whatever the sample says.
-
-Equal sets are one node from the start. In a group of nodes with one key, each is
-first paired with the node before it and with the first one. After their links are merged, only
-pairs between different components are left to verify, so a large group of copies never yields
-all its pairs.
+their hash, and each lane keeps the exclusive or of its shingles' hashes. A shingle that only one
+of two sets has changes one lane, so the lanes that differ are at most the symmetric difference,
+which the threshold bounds by some d. Linked texts thus agree in all lanes but d, and by the
+pigeonhole principle the d + 1 rarest lanes of one text and of the other have a lane in common.
+Those lanes are the keys of an equi-join. Lanes that hold nothing, or a passage that very many
+texts share, come last in this order, and texts with more than d lanes of their own need no key.
+
+Pairs with a key in common are compared by their bit sketches, into which every shingle has
+flipped one bit: their Hamming distance is a lower bound of the symmetric difference, too. Pairs
+that pass are verified on the full sets.
+
+Equal sets are one node from the start. In a group of nodes with one key, each is first paired
+with the one that shares most keys with others, and with its neighbour in that order. After their
+links are merged, only pairs between different components are left to compare, so a large group
+of copies never yields all its pairs.
 
 Defined results: null and empty texts have no shingles and are linked with nothing, each its own
 component; a text with fewer words than a shingle is one shingle; rows that repeat a doc_id with
@@ -68,85 +68,93 @@ def bands(percent: int) -> np.ndarray:
     return np.array(out)
 
 
-def lane_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The join keys of a set, for its own band and for the one below."""
-    limits, keys = bands(percent), []
-    own = int(np.searchsorted(limits, len(found), "right")) - 1
-    common = np.isin(found, frequent)
-    rare = found[~common]
+def lane_keys(found: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """The lanes of a set for its own band and for the one below, each with the number of keys needed."""
+    limits, out, size = bands(percent), [], len(found)
+    own = int(np.searchsorted(limits, size, "right")) - 1
     for band in range(max(0, own - 1), own + 1):
-        # The largest symmetric difference of a set of this band and a larger one linked with it.
-        most = int(limits[band + 1] - 1) * (100 - percent) // percent
+        # Largest difference between a linked pair: any pair of this band, and any with this set.
+        largest = int(limits[band + 1]) - 1
+        most = largest * (100 - percent) // percent
+        needed = size * (100 - percent) // percent if band == own else \
+            (size + largest) * (100 - percent) // (100 + percent)
         if not most:
             continue
-        lanes = most + 2 + (most + 24) // 25
-        lane = (mixed(rare + np.uint64(band)) % np.uint64(lanes - 1)).astype(np.int64)
+        lanes = most * 8 // 5 + 2
+        lane = (mixed(found + np.uint64(band)) % np.uint64(lanes)).astype(np.int64)
         order = np.argsort(lane, kind="stable")
         starts = np.flatnonzero(np.diff(lane[order], prepend=-1))
-        parity = np.bitwise_xor.reduceat(rare[order], starts) if len(rare) else rare
-        used = lane[order][starts]
-        empty = lanes - 1 - len(used)
-        # Lanes that agree: lanes - most at least, of which these are left out.
-        if lanes - most <= empty + 1:
-            used = np.concatenate([used, [lanes - 1, lanes]])
-            parity = np.concatenate([parity, [np.bitwise_xor.reduce(found[common]), 0]]).astype(np.uint64)
-        keys.append(mixed(parity + mixed(used.astype(np.uint64) + (np.uint64(band) << np.uint64(44)))))
-    return np.concatenate([np.zeros(0, np.uint64), *keys])
+        parity = np.zeros(lanes, np.uint64)
+        parity[lane[order][starts]] = np.bitwise_xor.reduceat(found[order], starts)
+        place = np.arange(lanes, dtype=np.uint64) + (np.uint64(band) << np.uint64(44))
+        out.append((mixed(parity + mixed(place)), min(needed, most) + 1))
+    return out
 
 
-def frequent_shingles(docs: DataFrame, size: int, sample: int = 2000, share: float = 0.005) -> np.ndarray:
-    """Shingles in at least this share of a hashed sample of about sample texts."""
-    part = max(1, int(min(1.0, sample / max(1, docs.count())) * (1 << 30)))
+def bit_sketch(found: np.ndarray) -> np.ndarray:
+    """A power of two of 64-bit words, at least four bits per shingle; each shingle flips one bit."""
+    words_needed = 1 << max(0, (4 * len(found) - 1) // 64).bit_length()
+    place = found & np.uint64(64 * words_needed - 1)
+    odd = (np.bincount(place.astype(np.int64), minlength=64 * words_needed) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64)
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, at = lists(batch, "words")
-            own = [shingles(values[a:b], size) for a, b in zip(at, at[1:])]
-            if own:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64))], names=["s"])
 
-    rows = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part).select(
-        word_hashes(F.col("text")).alias("words")).mapInArrow(found, "s bigint").groupBy("s").count() \
-        .where(F.col("count") >= max(5, int(sample * share))).select("s").toPandas()
-    return np.sort(rows["s"].to_numpy(np.int64).view(np.uint64))
+def sketch_distance(a: Column, b: Column) -> Column:
+    """Hamming distance of two bit sketches; the longer one is folded to the length of the other."""
+    fold = lambda long, short: F.when(F.size(long) > F.size(short), F.zip_with(
+        F.slice(long, 1, F.size(short)), F.slice(long, F.size(short) + 1, F.size(short)),
+        lambda x, y: x.bitwiseXOR(y))).otherwise(long)
+    return F.aggregate(F.zip_with(fold(a, b), fold(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, x: total + x)
 
 
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, node (a hash of the text's set), n_shingles and the set itself, for each row."""
+    """doc_id, node (a hash of the text's set), n_shingles, bit sketch and the set itself, for each row."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, at = lists(batch, "words")
             own = [shingles(values[a:b], size) for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([set_hash(x) for x in own], pa.int64()),
-                 pa.array([len(x) for x in own], pa.int64()), pa.array([x.tobytes() for x in own], pa.binary())],
-                names=["doc_id", "node", "n_shingles", "members"])
+                 pa.array([len(x) for x in own], pa.int64()),
+                 pa.array([bit_sketch(x) for x in own], pa.list_(pa.int64())),
+                 pa.array([x.tobytes() for x in own], pa.binary())],
+                names=["doc_id", "node", "n_shingles", "sketch", "members"])
 
     return docs.select(F.col("doc_id").cast("bigint"), word_hashes(F.col("text")).alias("words")).mapInArrow(
-        found, "doc_id bigint, node bigint, n_shingles bigint, members binary")
+        found, "doc_id bigint, node bigint, n_shingles bigint, sketch array<bigint>, members binary")
 
 
 def node_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, node): the join keys of each set; a task gives the keys of equal sets once."""
-    frequent = frequent_shingles(docs, size)
-
+    """(node, key) for the rarest lanes of each set, as far as other sets have them too."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0}
         for batch in batches:
-            (values, at), keys = lists(batch, "words"), {}
+            (values, at), nodes, keys, spare = lists(batch, "words"), [], [], []
             for a, b in zip(at, at[1:]):
                 own = shingles(values[a:b], size)
                 node = set_hash(own)
                 if node not in seen:
-                    keys[node] = lane_keys(own, frequent, percent)
-            seen.update(keys)
+                    seen.add(node)
+                    for lanes, needed in lane_keys(own, percent):
+                        nodes.append(node)
+                        keys.append(lanes)
+                        spare.append(len(lanes) - needed)
             if keys:
+                repeat = [len(k) for k in keys]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(list(keys.values())).view(np.int64)),
-                     pa.array(np.repeat(np.array(list(keys)), [len(k) for k in keys.values()]))],
-                    names=["key", "node"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(nodes), repeat)),
+                     pa.array(np.repeat(np.array(spare, np.int32), repeat))], names=["key", "node", "spare"])
 
-    return docs.select(word_hashes(F.col("text")).alias("words")).mapInArrow(found, "key bigint, node bigint")
+    # Tasks give the keys of equal sets once each, so a set can still come from several tasks.
+    keys = docs.select(word_hashes(F.col("text")).alias("words")).mapInArrow(
+        found, "key bigint, node bigint, spare int").withColumns({
+            "low": F.min("node").over(Window.partitionBy("key")), "high": F.max("node").over(Window.partitionBy("key")),
+            "sets": F.count("*").over(Window.partitionBy("key"))}).where("low < high")
+    # Lanes that only one set has are rarest. Of the others, the spare ones with most sets are left out.
+    # Two bands of a set with equal numbers of spare lanes leave out that many together, which keeps more keys.
+    last = Window.partitionBy("node", "spare").orderBy(F.col("sets").desc(), "key")
+    return keys.distinct().withColumn("place", F.row_number().over(last)).where("place > spare").select("node", "key")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -169,6 +177,16 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, per
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(linked, "a bigint, b bigint")
 
 
+def alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and bit sketches allow the threshold."""
+    one = nodes.dropDuplicates(["node"])
+    first, second = (one.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n{x}"),
+                                F.col("sketch").alias(f"s{x}")) for x in "ab")
+    most = F.floor((F.col("na") + F.col("nb")) * (100 - percent) / (100 + percent) + 1e-9)
+    return pairs.join(first, "a").join(second, "b").where(
+        (F.abs(F.col("na") - F.col("nb")) <= most) & (sketch_distance(F.col("sa"), F.col("sb")) <= most)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id that links lead to, for each row.
 
@@ -176,24 +194,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     nodes = saved(sets_of(docs, shingle_words).drop("members"), "nodes")
     group = Window.partitionBy("key")
-    shared = saved(node_keys(docs, shingle_words, percent).withColumn("n", F.count("*").over(group)).where("n > 1")
-                   .select("key", "node").distinct(), "keys")
-    order = group.orderBy("node")
+    shared = saved(node_keys(docs, shingle_words, percent), "keys")
+    # The text that others were copied from shares most keys with the rest of its groups.
+    ties = shared.withColumn("n", F.count("*").over(group)).groupBy("node").agg(F.sum("n").alias("ties"))
+    order = group.orderBy(F.col("ties").desc(), "node")
     near = F.array(F.lag("node").over(order), F.first("node").over(order))
-    tried = saved(shared.select(near.alias("near"), F.col("node").alias("b")).select(
-        F.explode("near").alias("a"), "b").where("a < b").distinct(), "pairs")
-    links = saved(verified(tried, docs, nodes, shingle_words, percent), "links")
+    tried = saved(shared.join(ties, "node").select(near.alias("near"), "node").select(
+        F.explode("near").alias("near"), "node").where("near <> node").select(
+        F.least("near", "node").alias("a"), F.greatest("near", "node").alias("b")).distinct(), "pairs")
+    links = saved(verified(saved(alike(tried, nodes, percent), "alike"), docs, nodes, shingle_words, percent), "links")
     merged = connected_components(links)
 
     # Nodes that share a key and are not connected yet, without the pairs that were tried.
     placed = shared.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
-    open_nodes = saved(placed.join(split, "key"), "open")
-    left = saved(open_nodes.alias("s").join(open_nodes.alias("t"), F.expr(
-        "s.key = t.key AND s.node < t.node AND s.component <> t.component")).select(
-        F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "left")
-    merged = connected_components(links.unionByName(verified(left, docs, nodes, shingle_words, percent)))
+    sizes = nodes.select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    open_nodes = saved(placed.join(split, "key").join(sizes, "node"), "open")
+    x, y = open_nodes.alias("x"), open_nodes.alias("y")
+    most = F.floor((F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent) / (100 + percent) + 1e-9)
+    left = saved(x.join(y, F.expr("x.key = y.key AND x.node < y.node AND x.component <> y.component") & (
+        F.abs(F.col("x.n_shingles") - F.col("y.n_shingles")) <= most) & (
+        sketch_distance(F.col("x.sketch"), F.col("y.sketch")) <= most)).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "left")
+    more = saved(verified(left, docs, nodes, shingle_words, percent), "links")
+    merged = connected_components(links.unionByName(more))
 
     firsts = nodes.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("first")).join(merged, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
