@@ -30,7 +30,7 @@ RANKED_TOGETHER = 10_000
 
 
 def subset_sum(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many items of each size to take so that their sum comes closest to budget from below."""
+    """How many items of each size to take so that their sum comes closest to budget."""
     taken, gap_items = np.zeros(len(sizes), np.int64), int(sizes.max(initial=0))
     for i in np.argsort(-sizes, kind="stable"):
         # Large sizes first, until one longest document's worth is left for the knapsack.
@@ -38,21 +38,23 @@ def subset_sum(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
             taken[i] = min(counts[i], max(0, budget - gap_items) // sizes[i])
             budget -= taken[i] * sizes[i]
     # items[a] is the last item of a sum of a; sums are reached by items in their order.
-    items, parts = np.full(budget + 1, -1, np.int64), []
+    limit, parts = 2 * budget, []
+    items = np.full(limit + 1, -1, np.int64)
     items[0] = 0
-    for i in np.flatnonzero((sizes > 0) & (sizes <= budget) & (counts > taken)):
-        left, times = min(counts[i] - taken[i], budget // sizes[i]), 1
+    for i in np.flatnonzero((sizes > 0) & (sizes <= limit) & (counts > taken)):
+        left, times = min(counts[i] - taken[i], limit // sizes[i]), 1
         while left and items[budget] < 0:
             times = min(times, left)
             parts.append((i, times))
             step = times * sizes[i]
-            if step <= budget:
+            if step <= limit:
                 new = (items[step:] < 0) & (items[:-step] >= 0)
                 items[step:][new] = len(parts)
             left, times = left - times, times * 2
         if items[budget] >= 0:
             break
-    at = int(np.flatnonzero(items >= 0)[-1])
+    sums = np.flatnonzero(items >= 0)
+    at = int(sums[np.abs(sums - budget).argmin()])
     while at:
         i, times = parts[items[at] - 1]
         taken[i] += times
