@@ -14,17 +14,27 @@ from pyspark.sql import functions as F
 TERM_KEYS = ("query", "term", "q")
 
 
+def payload_object(payload: str | Column = "metadata_json") -> Column:
+    """The top-level fields of a payload that is one JSON object, else NULL.
+
+    The text is parsed as the only element of an array: the parser stops after
+    a complete value, and would otherwise accept an object with text behind it.
+    """
+    col = F.col(payload) if isinstance(payload, str) else payload
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,string>>")
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def payload_field(name: str, payload: str | Column = "metadata_json") -> Column:
     """Text of a top-level payload field; NULL when absent, JSON null or malformed."""
-    col = F.col(payload) if isinstance(payload, str) else payload
-    return F.get_json_object(col, f"$.{name}")
+    return F.try_element_at(payload_object(payload), F.lit(name))
 
 
 def cart_qty(payload: str | Column = "metadata_json") -> Column:
     """Quantity of a cart add: the payload's ``qty`` when it is a whole number
-    (a string of digits counts as its number), else 1."""
+    (a string of digits counts as its number, a negative one too), else 1."""
     raw = payload_field("qty", payload)
-    number = F.when(raw.rlike(r"^[0-9]+$"), raw.try_cast("bigint"))
+    number = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
     return F.coalesce(number, F.lit(1).cast("bigint"))
 
 
@@ -46,7 +56,7 @@ def payload_map(payload: str | Column = "metadata_json") -> Column:
     (malformed, or JSON that is not an object) gives ``{raw: text}``.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(col, "map<string,string>")
+    parsed = payload_object(col)
     empty = F.create_map().cast("map<string,string>")
     return (F.when(col.isNull(), empty)
             .when(parsed.isNotNull(), parsed)

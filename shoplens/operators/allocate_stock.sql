@@ -12,7 +12,7 @@ WITH RECURSIVE ev AS (
 ), adds AS (
   SELECT a.*,
          CASE WHEN json_valid(a.metadata_json)
-                   AND regexp_full_match(coalesce(json_extract_string(a.metadata_json, '$.qty'), ''), '[0-9]+')
+                   AND regexp_full_match(coalesce(json_extract_string(a.metadata_json, '$.qty'), ''), '-?[0-9]+')
               THEN TRY_CAST(json_extract_string(a.metadata_json, '$.qty') AS BIGINT) ELSE 1 END AS qty
   FROM seg a WHERE a.event_type = 'cart_add'
 ), kept AS (

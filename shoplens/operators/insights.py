@@ -190,6 +190,8 @@ def co_purchase_components(t: ShopTables, max_iterations: int = 100) -> DataFram
         labels = updated.select("product_id", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changed after {max_iterations} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("product_id", F.col("label").alias("component_id"), "component_size"))
@@ -249,4 +251,6 @@ def product_rank(t: ShopTables, damping: float = 0.85, tolerance: float = 1e-6,
         ranks = new.select("product_id", "w_total", "n_orders", "rank")
         if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {delta:g} after {max_iterations} rounds")
     return ranks.select("product_id", "rank")

@@ -44,13 +44,11 @@ def order_history(t: ShopTables, user_id: int | None = None) -> DataFrame:
         F.col("p.payment_txn_id").alias("payment_txn_id"),
         F.col("p.payment_type").alias("payment_type"),
         F.col("p.status").alias("payment_status"),
-        "order_item_id", "quantity", "product_name", "brand")
-        .orderBy(F.col("order_date").desc(), F.col("order_id").desc(), "order_item_id",
-                 "payment_txn_id"))
+        "order_item_id", "quantity", "product_name", "brand"))
 
 
 def returned_items(t: ShopTables, user_id: int | None = None) -> DataFrame:
-    """Every returned line of a known order, line and product, newest return first."""
+    """Every returned line of a known order, line and product."""
     orders = t.shop_orders.select("order_id", "user_id")
     if user_id is not None:
         orders = orders.filter(F.col("user_id") == user_id)
@@ -67,8 +65,7 @@ def returned_items(t: ShopTables, user_id: int | None = None) -> DataFrame:
             .join(products, "product_id")
             .select("user_id", "order_id", "return_id", "return_item_id", "refund_status",
                     "return_created_at", "product_name", "brand", "returned_qty",
-                    "refund_amount", "restocking_fee")
-            .orderBy(F.col("return_created_at").desc(), "return_item_id"))
+                    "refund_amount", "restocking_fee"))
 
 
 def _avg_gap(first_day: F.Column, last_day: F.Column, n_dated: F.Column) -> F.Column:
@@ -159,13 +156,12 @@ def _cart_lines_with_device(t: ShopTables) -> DataFrame:
 
 def cart_summary(t: ShopTables, weight_by_quantity: bool = False) -> DataFrame:
     """Per cart and device type: distinct lines and the sum of unit prices
-    (or of price times quantity when ``weight_by_quantity``), total descending."""
+    (or of price times quantity when ``weight_by_quantity``)."""
     lines = _cart_lines_with_device(t)
     value = F.col("price") * F.col("quantity") if weight_by_quantity else F.col("price")
     return (lines.groupBy("cart_id", "device_type").agg(
         F.count_distinct("cart_item_id").alias("item_count"),
-        F.sum(value).cast(SUM_TYPE).alias("total_price"))
-        .orderBy(F.col("total_price").desc(), "cart_id", "device_type"))
+        F.sum(value).cast(SUM_TYPE).alias("total_price")))
 
 
 def cart_summary_weighted(t: ShopTables) -> DataFrame:

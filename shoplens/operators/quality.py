@@ -355,9 +355,9 @@ def traffic_shape(t: ShopTables) -> DataFrame:
     typed = t.event_log.filter(F.col("event_type").isin("view", "cart_add", "checkout"))
     per_type = typed.groupBy("event_type").agg(F.count_distinct("event_id").alias("n"))
     totals = per_type.agg(
-        F.sum(F.when(F.col("event_type") == "view", F.col("n"))).alias("views"),
-        F.sum(F.when(F.col("event_type") == "cart_add", F.col("n"))).alias("adds"),
-        F.sum(F.when(F.col("event_type") == "checkout", F.col("n"))).alias("checkouts"))
+        F.coalesce(F.sum(F.when(F.col("event_type") == "view", F.col("n"))), F.lit(0)).alias("views"),
+        F.coalesce(F.sum(F.when(F.col("event_type") == "cart_add", F.col("n"))), F.lit(0)).alias("adds"),
+        F.coalesce(F.sum(F.when(F.col("event_type") == "checkout", F.col("n"))), F.lit(0)).alias("checkouts"))
     per_product = (resolved_views(t).groupBy("product_id")
                    .agg(F.count_distinct("event_id").alias("views")))
     # Rank products by views with range partitioning, not a one-task window.

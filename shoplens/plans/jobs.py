@@ -6,6 +6,9 @@ cluster's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (activity, catalog, checkout, graph, insights, lifecycle,
@@ -20,234 +23,82 @@ def tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables(spark, root)
 
 
-# --- catalog and documents ---------------------------------------------------
-def category_specs(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.category_specs(tables(spark, root))
-
-
-def specs_matching_any(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.specs_matching_any(tables(spark, root))
-
-
-def low_stock(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.low_stock(tables(spark, root))
-
-
-def sku_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.sku_catalog(tables(spark, root))
+def _job(operator: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The operator as a job: it takes a session and the folder of the tables."""
+    @wraps(operator)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return operator(tables(spark, root))
 
+    return run
 
-def spec_sku_orphans(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.spec_sku_orphans(tables(spark, root))
 
+# --- catalog and documents ---------------------------------------------------
+category_specs = _job(catalog.category_specs)
+specs_matching_any = _job(catalog.specs_matching_any)
+low_stock = _job(catalog.low_stock)
+sku_catalog = _job(catalog.sku_catalog)
+spec_sku_orphans = _job(catalog.spec_sku_orphans)
 
 # --- clickstream ---------------------------------------------------------------
-def product_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return activity.product_popularity(tables(spark, root))
-
-
-def last_viewed_products(spark: SparkSession, root: str) -> DataFrame:
-    return activity.last_viewed_products(tables(spark, root))
-
-
-def search_terms_by_daypart(spark: SparkSession, root: str) -> DataFrame:
-    return activity.search_terms_by_daypart(tables(spark, root))
-
-
-def recent_views(spark: SparkSession, root: str) -> DataFrame:
-    return activity.recent_views(tables(spark, root))
-
-
-def session_activity(spark: SparkSession, root: str) -> DataFrame:
-    return activity.session_activity(tables(spark, root))
-
-
-def scan_event_prefix(spark: SparkSession, root: str) -> DataFrame:
-    return activity.scan_event_prefix(tables(spark, root))
-
-
-def normalize_events(spark: SparkSession, root: str) -> DataFrame:
-    return activity.normalize_events(tables(spark, root))
-
+product_popularity = _job(activity.product_popularity)
+last_viewed_products = _job(activity.last_viewed_products)
+search_terms_by_daypart = _job(activity.search_terms_by_daypart)
+recent_views = _job(activity.recent_views)
+session_activity = _job(activity.session_activity)
+scan_event_prefix = _job(activity.scan_event_prefix)
+normalize_events = _job(activity.normalize_events)
 
 # --- orders, carts, customers -------------------------------------------------
-def order_history(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_history(tables(spark, root))
-
-
-def returned_items(spark: SparkSession, root: str) -> DataFrame:
-    return orders.returned_items(tables(spark, root))
-
-
-def avg_days_between_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders.avg_days_between_orders(tables(spark, root))
-
-
-def customer_recency(spark: SparkSession, root: str) -> DataFrame:
-    return orders.customer_recency(tables(spark, root))
-
-
-def customer_recency_as_written(spark: SparkSession, root: str) -> DataFrame:
-    return orders.customer_recency_as_written(tables(spark, root))
-
-
-def customer_order_profile(spark: SparkSession, root: str) -> DataFrame:
-    return orders.customer_order_profile(tables(spark, root))
-
-
-def cart_summary(spark: SparkSession, root: str) -> DataFrame:
-    return orders.cart_summary(tables(spark, root))
-
-
-def cart_summary_weighted(spark: SparkSession, root: str) -> DataFrame:
-    return orders.cart_summary_weighted(tables(spark, root))
-
-
-def cart_abandonment_rate(spark: SparkSession, root: str) -> DataFrame:
-    return orders.cart_abandonment_rate(tables(spark, root))
-
-
-def user_directory(spark: SparkSession, root: str) -> DataFrame:
-    return orders.user_directory(tables(spark, root))
-
+order_history = _job(orders.order_history)
+returned_items = _job(orders.returned_items)
+avg_days_between_orders = _job(orders.avg_days_between_orders)
+customer_recency = _job(orders.customer_recency)
+customer_recency_as_written = _job(orders.customer_recency_as_written)
+customer_order_profile = _job(orders.customer_order_profile)
+cart_summary = _job(orders.cart_summary)
+cart_summary_weighted = _job(orders.cart_summary_weighted)
+cart_abandonment_rate = _job(orders.cart_abandonment_rate)
+user_directory = _job(orders.user_directory)
 
 # --- graph -----------------------------------------------------------------------
-def customer_vertices(spark: SparkSession, root: str) -> DataFrame:
-    return graph.customer_vertices(tables(spark, root))
-
-
-def product_vertices(spark: SparkSession, root: str) -> DataFrame:
-    return graph.product_vertices(tables(spark, root))
-
-
-def variant_vertices(spark: SparkSession, root: str) -> DataFrame:
-    return graph.variant_vertices(tables(spark, root))
-
-
-def of_product_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.of_product_edges(tables(spark, root))
-
-
-def viewed_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.viewed_edges(tables(spark, root))
-
-
-def viewed_edges_by_time(spark: SparkSession, root: str) -> DataFrame:
-    return graph.viewed_edges_by_time(tables(spark, root))
-
-
-def added_to_cart_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.added_to_cart_edges(tables(spark, root))
-
-
-def removed_from_cart_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.removed_from_cart_edges(tables(spark, root))
-
-
-def search_term_vertices(spark: SparkSession, root: str) -> DataFrame:
-    return graph.search_term_vertices(tables(spark, root))
-
-
-def searched_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.searched_edges(tables(spark, root))
-
-
-def purchased_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.purchased_edges(tables(spark, root))
-
-
-def returned_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.returned_edges(tables(spark, root))
-
-
-def bought_together(spark: SparkSession, root: str) -> DataFrame:
-    return graph.bought_together(tables(spark, root))
-
+customer_vertices = _job(graph.customer_vertices)
+product_vertices = _job(graph.product_vertices)
+variant_vertices = _job(graph.variant_vertices)
+of_product_edges = _job(graph.of_product_edges)
+viewed_edges = _job(graph.viewed_edges)
+viewed_edges_by_time = _job(graph.viewed_edges_by_time)
+added_to_cart_edges = _job(graph.added_to_cart_edges)
+removed_from_cart_edges = _job(graph.removed_from_cart_edges)
+search_term_vertices = _job(graph.search_term_vertices)
+searched_edges = _job(graph.searched_edges)
+purchased_edges = _job(graph.purchased_edges)
+returned_edges = _job(graph.returned_edges)
+bought_together = _job(graph.bought_together)
 
 # --- cart replay, checkout, stock ----------------------------------------------
-def cart_contents(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.cart_contents(tables(spark, root))
-
-
-def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.allocate_stock(tables(spark, root))
-
-
-def cart_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.cart_lifecycle(tables(spark, root))
-
-
-def price_orders(spark: SparkSession, root: str) -> DataFrame:
-    return checkout.price_orders(tables(spark, root))
-
-
-def order_lines_from_carts(spark: SparkSession, root: str) -> DataFrame:
-    return checkout.order_lines_from_carts(tables(spark, root))
-
-
-def payment_records(spark: SparkSession, root: str) -> DataFrame:
-    return checkout.payment_records(tables(spark, root))
-
-
-def shipment_schedule(spark: SparkSession, root: str) -> DataFrame:
-    return checkout.shipment_schedule(tables(spark, root))
-
-
-def assign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return checkout.assign_keys(tables(spark, root))
-
-
-def sample_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return checkout.sample_order_lines(tables(spark, root))
-
-
-def compute_refunds(spark: SparkSession, root: str) -> DataFrame:
-    return stock.compute_refunds(tables(spark, root))
-
-
-def inventory_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return stock.inventory_deltas(tables(spark, root))
-
-
-def apply_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return stock.apply_inventory_deltas(tables(spark, root))
-
+cart_contents = _job(lifecycle.cart_contents)
+allocate_stock = _job(lifecycle.allocate_stock)
+cart_lifecycle = _job(lifecycle.cart_lifecycle)
+price_orders = _job(checkout.price_orders)
+order_lines_from_carts = _job(checkout.order_lines_from_carts)
+payment_records = _job(checkout.payment_records)
+shipment_schedule = _job(checkout.shipment_schedule)
+assign_keys = _job(checkout.assign_keys)
+sample_order_lines = _job(checkout.sample_order_lines)
+compute_refunds = _job(stock.compute_refunds)
+inventory_deltas = _job(stock.inventory_deltas)
+apply_inventory = _job(stock.apply_inventory_deltas)
 
 # --- data quality ------------------------------------------------------------------
-def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_counts(tables(spark, root))
-
-
-def volume_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.volume_check(tables(spark, root))
-
-
-def cart_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return quality.cart_status_breakdown(tables(spark, root))
-
-
-def event_time_range(spark: SparkSession, root: str) -> DataFrame:
-    return quality.event_time_range(tables(spark, root))
-
-
-def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.duplicate_keys(tables(spark, root))
-
-
-def domain_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.domain_violations(tables(spark, root))
-
-
-def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    return quality.order_total_mismatches(tables(spark, root))
-
-
-def chronology_violations(spark: SparkSession, root: str) -> DataFrame:
-    return quality.chronology_violations(tables(spark, root))
-
-
-def traffic_shape(spark: SparkSession, root: str) -> DataFrame:
-    return quality.traffic_shape(tables(spark, root))
+orphan_counts = _job(quality.orphan_counts)
+volume_check = _job(quality.volume_check)
+cart_status_breakdown = _job(quality.cart_status_breakdown)
+event_time_range = _job(quality.event_time_range)
+duplicate_keys = _job(quality.duplicate_keys)
+domain_violations = _job(quality.domain_violations)
+order_total_mismatches = _job(quality.order_total_mismatches)
+chronology_violations = _job(quality.chronology_violations)
+traffic_shape = _job(quality.traffic_shape)
 
 
 def typed_table_load(spark: SparkSession, root: str) -> DataFrame:
@@ -256,42 +107,15 @@ def typed_table_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- analytics ------------------------------------------------------------------------
-def product_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return insights.product_funnel(tables(spark, root))
-
-
-def daily_shop_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return insights.daily_shop_kpis(tables(spark, root))
-
-
-def approx_product_viewers(spark: SparkSession, root: str) -> DataFrame:
-    return insights.approx_product_viewers(tables(spark, root))
-
-
-def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return insights.approx_daily_active_users(tables(spark, root))
-
-
-def order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return insights.order_total_quantiles(tables(spark, root))
-
-
-def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
-    return insights.co_purchase_components(tables(spark, root))
-
-
-def product_rank(spark: SparkSession, root: str) -> DataFrame:
-    return insights.product_rank(tables(spark, root))
-
+product_funnel = _job(insights.product_funnel)
+daily_shop_kpis = _job(insights.daily_shop_kpis)
+approx_product_viewers = _job(insights.approx_product_viewers)
+approx_daily_active_users = _job(insights.approx_daily_active_users)
+order_total_quantiles = _job(insights.order_total_quantiles)
+co_purchase_components = _job(insights.co_purchase_components)
+product_rank = _job(insights.product_rank)
 
 # --- learned models -------------------------------------------------------------------
-def cart_conversion_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.cart_conversion_model(tables(spark, root))
-
-
-def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return models.product_recommendations(tables(spark, root))
-
-
-def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    return orders.repeat_purchase_rate(tables(spark, root))
+cart_conversion_model = _job(models.cart_conversion_model)
+product_recommendations = _job(models.product_recommendations)
+repeat_purchase_rate = _job(orders.repeat_purchase_rate)

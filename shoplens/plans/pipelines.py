@@ -73,7 +73,7 @@ def run_orders_from_activity(t: ShopTables, out: str, tax_rate: str = "0.08",
     sold = (accepted.groupBy("sku").agg((-F.sum("quantity")).cast("bigint").alias("delta"))
             .filter(F.col("delta") != 0))
     after_sales = stock.apply_inventory(t.inventory, sold,
-                                        as_of=headers.agg(F.max("order_date")).first()[0]
+                                        as_of=headers.agg(F.max("order_date").cast("string")).first()[0]
                                         or "1970-01-01")
     _write(after_sales, f"{out}/inventory")
     log.info("orders_from_activity wrote %s", out)
@@ -231,10 +231,9 @@ def run_post_load_validation(t: ShopTables, minimums: Mapping[str, int] | None =
 
 
 def post_load_validation(spark: SparkSession, root: str) -> DataFrame:
-    """The validation report; failures are reported in the rows (``passed``)
-    rather than raised, so the report itself is the result."""
+    """The validation report; raises ``ValidationFailed`` when a check does not pass."""
     ensure_utc(spark)
-    return run_post_load_validation(ShopTables(spark, root), fail=False)
+    return run_post_load_validation(ShopTables(spark, root))
 
 
 # --- spec documents ---------------------------------------------------------------

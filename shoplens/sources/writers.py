@@ -4,7 +4,8 @@ version becomes visible only when complete, by writing a one-row pointer.
 Parquet folders cannot be updated in place, and a job must never overwrite
 the folder it is reading. Readers resolve the pointer with
 ``read_current``; they see either the previous complete version or the new
-complete one, never a mix.
+complete one, never a mix. Pointers are added with rising numbers and never
+replaced, so there is a current version at every moment.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_current"
+POINTER_SCHEMA = "path string, mark bigint, number bigint"
 
 
 def new_version_path(base: str) -> str:
@@ -24,16 +26,23 @@ def new_version_path(base: str) -> str:
 def publish(spark: SparkSession, base: str, version_path: str, mark: int | None = None) -> None:
     """Point ``base`` at a completely written version folder; ``mark`` may
     record how far the version reaches (such as the last merged batch)."""
-    (spark.createDataFrame([(version_path, mark)], "path string, mark bigint")
-     .coalesce(1).write.mode("overwrite").json(f"{base.rstrip('/')}/{POINTER}"))
+    last = _pointer(spark, base)
+    number = (last["number"] or 0) + 1 if last else 1
+    (spark.createDataFrame([(version_path, mark, number)], POINTER_SCHEMA)
+     .coalesce(1).write.mode("append").json(f"{base.rstrip('/')}/{POINTER}"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a store that cannot be reached raises."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def _pointer(spark: SparkSession, base: str):
-    try:
-        return spark.read.schema("path string, mark bigint").json(
-            f"{base.rstrip('/')}/{POINTER}").first()
-    except Exception:  # no pointer yet
+    path = f"{base.rstrip('/')}/{POINTER}"
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(POINTER_SCHEMA).json(path).orderBy(F.col("number").desc_nulls_last()).first()
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:

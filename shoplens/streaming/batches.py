@@ -18,7 +18,7 @@ from shoplens.functions.events import EVENT_COLUMNS
 from shoplens.operators import graph
 from shoplens.operators.activity import popularity_from_views, resolved_views
 from shoplens.sources.tables import ShopTables
-from shoplens.sources.writers import current_mark, new_version_path, publish, read_current
+from shoplens.sources.writers import current_mark, new_version_path, path_exists, publish, read_current
 
 EDGE_COLUMNS = ("edge_type", "user_id", "target", "event_id", "first_ts", "last_ts")
 
@@ -87,10 +87,9 @@ def graph_edges_batch(batch: DataFrame, batch_id: int, t: ShopTables, out: str,
 def _viewed_since(spark: SparkSession, out: str, through: int | None,
                   upto: int | None = None) -> DataFrame | None:
     """VIEWED partials of batches after ``through`` (and up to ``upto``)."""
-    try:
-        partials = spark.read.parquet(f"{out}/viewed_partials")
-    except Exception:  # no batch stored yet
+    if not path_exists(spark, f"{out}/viewed_partials"):
         return None
+    partials = spark.read.parquet(f"{out}/viewed_partials")
     if through is not None:
         partials = partials.filter(F.col("batch") > through)
     if upto is not None:

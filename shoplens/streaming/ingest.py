@@ -6,9 +6,11 @@ reason; valid rows are de-duplicated by ``event_id`` within the batch and
 against the stored log, then appended partitioned by UTC event date.
 
 Exactly once: the stream checkpoint records which files were processed, and
-the anti join against the stored log (on event date and id, reading only the
-date partitions present in the batch -- a handful of days, collected as a
-short list) makes a replayed batch write nothing new.
+the anti join against the stored log makes a replayed batch write nothing new.
+Copies of an event share its date, so the join reads only the date partitions
+present in the batch (a handful of days, collected as a short list). Events
+without a time are stored under the load time and marked; they are compared
+with all marked ones, whatever their date.
 The same code serves a one-off load (``trigger(availableNow=True)``) and a
 continuous ingest.
 """
@@ -20,14 +22,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from shoplens.functions.events import EVENT_COLUMNS
 from shoplens.functions.timefmt import utc_day
 from shoplens.sources.schemas import EVENT_LOG, EVENT_TYPES
+from shoplens.sources.writers import path_exists
 
 DATE_COLUMN = "event_date"
-STORED_SCHEMA = StructType(EVENT_LOG.fields + [StructField(DATE_COLUMN, DateType())])
+STORED_SCHEMA = StructType(EVENT_LOG.fields + [StructField("time_filled", BooleanType()),
+                                               StructField(DATE_COLUMN, DateType())])
+# Files that one batch writes for one date, at most.
+FILES_PER_DATE = 4
 
 
 def read_event_files(spark: SparkSession, source: str,
@@ -47,14 +53,6 @@ def rejection_reason() -> F.Column:
             .when(~kind.isin(*EVENT_TYPES), F.concat(F.lit("unknown event_type: "), kind)))
 
 
-def _store_exists(spark: SparkSession, store: str) -> bool:
-    try:
-        spark.read.schema(STORED_SCHEMA).parquet(store).limit(0).collect()
-        return True
-    except Exception:  # nothing stored yet
-        return False
-
-
 def ingest_batch(batch: DataFrame, store: str, quarantine: str, as_of: str | dt.datetime,
                  batch_id: int | None = None) -> None:
     """Validate one batch, quarantine bad rows and append new events."""
@@ -63,22 +61,24 @@ def ingest_batch(batch: DataFrame, store: str, quarantine: str, as_of: str | dt.
     # The batch feeds the quarantine, the date list and the append: keep it.
     checked = batch.withColumn("reason", rejection_reason()).persist()
     bad = checked.filter(F.col("reason").isNotNull())
-    (bad.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("append").parquet(quarantine))
+    rejected = quarantine if batch_id is None else f"{quarantine}/batch_id={batch_id}"
+    # A batch that is replayed after a crash may have written its rejected rows already.
+    if batch_id is None or not path_exists(spark, f"{rejected}/_SUCCESS"):
+        bad.write.mode("append").parquet(rejected)
     valid = (checked.filter(F.col("reason").isNull())
+             .withColumn("time_filled", F.col("created_at").isNull())
              .withColumn("created_at", F.coalesce(F.col("created_at"), now))
-             .select(*EVENT_COLUMNS)
+             .select(*EVENT_COLUMNS, "time_filled")
              .dropDuplicates(["event_id"])
              .withColumn(DATE_COLUMN, utc_day("created_at")))
-    if _store_exists(spark, store):
-        # Copies of an event share its date, so only the batch's date
-        # partitions of the stored log can hold them: prune to those.
+    if path_exists(spark, store):
         days = [r[0] for r in valid.select(DATE_COLUMN).distinct().collect()]
-        stored = (spark.read.schema(STORED_SCHEMA).parquet(store)
-                  .filter(F.col(DATE_COLUMN).isin(days))
-                  .select(DATE_COLUMN, "event_id"))
-        valid = valid.join(stored, [DATE_COLUMN, "event_id"], "left_anti")
-    valid.write.mode("append").partitionBy(DATE_COLUMN).parquet(store)
+        stored = spark.read.schema(STORED_SCHEMA).parquet(store)
+        known = stored.filter(F.col(DATE_COLUMN).isin(days)).select("event_id").unionByName(
+            stored.filter("time_filled").select("event_id"))
+        valid = valid.join(known, "event_id", "left_anti")
+    spread = F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DATE))
+    valid.repartition(DATE_COLUMN, spread).write.mode("append").partitionBy(DATE_COLUMN).parquet(store)
     checked.unpersist()
 
 
