@@ -25,7 +25,7 @@ def tables(spark: SparkSession, root: str) -> ShopTables:
 
 def _job(operator: Callable[[ShopTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """The operator as a job: it takes a session and the folder of the tables."""
-    @wraps(operator)
+    @wraps(operator, assigned=("__name__", "__qualname__", "__doc__"))
     def run(spark: SparkSession, root: str) -> DataFrame:
         return operator(tables(spark, root))
 
