@@ -56,7 +56,9 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def set_hash(found: np.ndarray) -> int:
     """A hash of a whole set; 0 for the empty set."""
-    return int(mixed(np.bitwise_xor.reduce(found) + np.uint64(len(found))).view(np.int64)) if len(found) else 0
+    if not len(found):
+        return 0
+    return int(mixed(np.bitwise_xor.reduce(found, keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
 
 
 @lru_cache(maxsize=8)
@@ -218,7 +220,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         sketch_distance(F.col("x.sketch"), F.col("y.sketch")) <= most)).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "left")
     more = saved(verified(left, docs, nodes, shingle_words, percent), "links")
-    merged = connected_components(links.unionByName(more))
+    stars = merged.where("component <> node").select(F.col("component").alias("a"), F.col("node").alias("b"))
+    merged = connected_components(stars.unionByName(more))
 
     firsts = nodes.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("first")).join(merged, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
