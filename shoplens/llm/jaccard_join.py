@@ -30,24 +30,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.substring_dedup import lists, mixed
-from shoplens.llm.text import documents, saved, words
-
-ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def word_hashes(text: Column) -> Column:
-    """A hash of each word, with A to Z in lower case."""
-    return F.transform(words(F.translate(text, ASCII_UPPER, ASCII_LOWER)), lambda w: F.xxhash64(w))
-
+from shoplens.llm.substring_dedup import mixed
+from shoplens.llm.text import documents, saved, word_hashes
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """The distinct shingles of a text's words as ascending hashes."""
-    hashes, n = hashes.astype(np.uint64), min(size, len(hashes))
+    n = min(size, len(hashes))
     out = np.full(len(hashes) - n + 1 if n else 0, n, np.uint64)
     for i in range(n):
         out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(out)])
@@ -114,7 +107,7 @@ def sets_of(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, node (a hash of the text's set), n_shingles, bit sketch and the set itself, for each row."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, at = lists(batch, "words")
+            values, at = word_hashes(pc.ascii_lower(batch.column("text")))
             own = [shingles(values[a:b], size) for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([set_hash(x) for x in own], pa.int64()),
@@ -123,7 +116,7 @@ def sets_of(docs: DataFrame, size: int) -> DataFrame:
                  pa.array([x.tobytes() for x in own], pa.binary())],
                 names=["doc_id", "node", "n_shingles", "sketch", "members"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), word_hashes(F.col("text")).alias("words")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         found, "doc_id bigint, node bigint, n_shingles bigint, sketch array<bigint>, members binary")
 
 
@@ -132,7 +125,8 @@ def node_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0}
         for batch in batches:
-            (values, at), nodes, keys, spare = lists(batch, "words"), [], [], []
+            values, at = word_hashes(pc.ascii_lower(batch.column("text")))
+            nodes, keys, spare = [], [], []
             for a, b in zip(at, at[1:]):
                 own = shingles(values[a:b], size)
                 node = set_hash(own)
@@ -149,7 +143,7 @@ def node_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
                      pa.array(np.repeat(np.array(spare, np.int32), repeat))], names=["key", "node", "spare"])
 
     # Tasks give the keys of equal sets once each, so a set can still come from several tasks.
-    keys = docs.select(word_hashes(F.col("text")).alias("words")).mapInArrow(
+    keys = docs.select("text").mapInArrow(
         found, "key bigint, node bigint, spare int").withColumns({
             "low": F.min("node").over(Window.partitionBy("key")), "high": F.max("node").over(Window.partitionBy("key")),
             "sets": F.count("*").over(Window.partitionBy("key"))}).where("low < high")

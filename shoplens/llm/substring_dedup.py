@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import documents, saved, words
+from shoplens.llm.text import documents, saved, word_hashes, words
 
 SEED = 10
 STRETCHES = "doc_id bigint, text_hash bigint, anchor bigint, content bigint, start int, n int"
@@ -82,25 +82,19 @@ def stretches(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return low[starts], runs.of(starts, n + window - 1) + n.astype(np.uint64), starts, n
 
 
-def lists(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of an array column in a row, and where each row's begin."""
-    column = batch.column(name)
-    offsets = column.offsets.to_numpy()
-    return column.values.to_numpy(), offsets
-
-
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """Spans (doc_id, text_hash, start, end) of words whose windows start in an earlier document too."""
-    hashed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"),
-                         F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words")) \
-        .where(F.col("doc_id").isNotNull() & (F.size("words") >= window))
+    # A text of window words has at least one character of each and a space between two.
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text") \
+        .where(F.col("doc_id").isNotNull() & (F.length("text") >= 2 * window - 1))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, at = lists(batch, "words")
-            parts = [stretches(hashes[a:b].astype(np.uint64), window) for a, b in zip(at, at[1:])]
+            hashes, at = word_hashes(batch.column("text"))
+            rows = np.flatnonzero(np.diff(at) >= window)
+            parts = [stretches(hashes[at[i]:at[i + 1]], window) for i in rows]
             if parts:
-                row = pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts]))
+                row = pa.array(np.repeat(rows, [len(p[0]) for p in parts]))
                 anchor, content, start, n = (np.concatenate(x) for x in zip(*parts))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(row), batch.column("text_hash").take(row),
@@ -108,7 +102,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                      pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
                     names=["doc_id", "text_hash", "anchor", "content", "start", "n"])
 
-    seeds = saved(hashed.mapInArrow(found, STRETCHES), "stretches")
+    seeds = saved(texts.mapInArrow(found, STRETCHES), "stretches")
     one = ["anchor", "content"]
     first = saved(seeds.groupBy(*one).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "first")
     whole = seeds.join(first.where("first < last"), one).where("doc_id > first").select(
@@ -122,12 +116,12 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, at = lists(batch, "words")
+            hashes, at = word_hashes(batch.column("text"))
             (anchor, start, n), own = lists_of_structs(batch, "open")
             starts = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
             # Windows of row i are those of its stretches own[i] to own[i + 1].
             ends = np.concatenate([[0], np.cumsum(n)])[own]
-            content = [RunHashes(hashes[at[i]:at[i + 1]].astype(np.uint64)).of(starts[ends[i]:ends[i + 1]], window)
+            content = [RunHashes(hashes[at[i]:at[i + 1]]).of(starts[ends[i]:ends[i + 1]], window)
                        for i in range(len(batch))]
             if content:
                 row = pa.array(np.repeat(np.arange(len(batch)), np.diff(ends)))
@@ -137,8 +131,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                      pa.array(starts.astype(np.int32))],
                     names=["doc_id", "text_hash", "anchor", "content", "start"])
 
-    single = saved(hashed.join(open_stretches, ["doc_id", "text_hash"]).select(
-        "doc_id", "text_hash", "words", "open").mapInArrow(compared, WINDOWS), "windows")
+    single = saved(texts.join(open_stretches, ["doc_id", "text_hash"]).select(
+        "doc_id", "text_hash", "text", "open").mapInArrow(compared, WINDOWS), "windows")
     earliest = single.groupBy(*one).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     parts = single.join(earliest.where("first < last"), one).where("doc_id > first").select(
         "doc_id", "text_hash", "start", (F.col("start") + window).alias("end"))

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,22 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of all texts in a row, and where each text's words begin.
+
+    Each distinct word is hashed once. The second array has one more entry than there are texts.
+    """
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+    coded = split.flatten().dictionary_encode()
+    distinct = np.array(coded.dictionary.to_pylist(), object)
+    code = coded.indices.to_numpy(zero_copy_only=False)
+    # White space at the ends of a text leaves empty strings, which are no words.
+    real = (distinct != "")[code]
+    ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+    begins = np.concatenate([[0], np.cumsum(real)])[np.concatenate([[0], ends]).astype(np.int64)]
+    return hash_array(distinct, categorize=False)[code[real]], begins
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write df once to the shared checkpoint folder and read it back.
 

@@ -7,12 +7,14 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.llm import (decision_lists, fingerprints, jaccard_join, language_id, mixing, packing, preferences,
                           quality_classifier, substring_dedup, token_store)
 from shoplens.llm.components import connected_components
 from shoplens.llm.statistics import document_counts
+from shoplens.llm.text import word_hashes
 from shoplens.llm.tokenize import load, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, key string"
@@ -222,3 +224,15 @@ def test_text_counts(spark):
     text = "a b c a b c d\nx | y\n\nx | y\n Z#1"
     row = document_counts(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (14, 16, 3, 1, 12)
+
+
+def test_words_are_split_at_ascii_white_space_only(rows):
+    texts = [r[1] for r in rows] + [" a b c\x0b\x0cd\x1ce ", "  lead"]
+    found, begins = word_hashes(pa.array(texts))
+    known = {}
+    for text, a, b in zip(texts, begins, begins[1:]):
+        own = WORD.findall(text or "")
+        assert b - a == len(own)
+        assert all(known.setdefault(w, h) == h for w, h in zip(own, found[a:b]))
+    assert len(set(known.values())) == len(known) > 1000
+    assert [len(x) for x in word_hashes(pa.array([], pa.string()))] == [0, 1]
