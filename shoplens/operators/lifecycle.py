@@ -1,316 +1,190 @@
 """Cart replay and stock allocation over whole event tables.
 
-Cart replay (``cart_contents``, ``cart_lifecycle``)
+Cart replay (``replayed_lines``, ``cart_contents``, ``cart_lifecycle``)
     A session's cart events are replayed in (created_at, event_id) order. A
     checkout closes the current cart; the next add opens a new one. An add
     increments its (cart, sku) line, a remove deletes the whole line.
 
-    * segment   = number of checkouts strictly before the event in its
-      session -- the only value that needs the events in order (one window
-      over one hash partitioning by ``session_id``);
+    * segment   = number of checkouts strictly before the event in its session;
     * a line's quantity = sum of its adds after the last remove of that SKU
-      in the segment -- a hash aggregation per (session, segment, sku);
-    * cart_seq  = rank of the segment among the session's segments with an
-      add -- a window over the much smaller line rows.
+      in the segment;
+    * cart_seq  = 1 + number of carts that the session opened before.
 
-    The hot *user* spreads over many sessions. A session too large for one
-    task (see ``HOT_SESSION_EVENTS``) gets its segments from a
-    range-partitioned running count instead of a window.
-
-Stock allocation (``allocate_stock``)
+Stock allocation (``allocated_lines``, ``allocate_stock``)
     Per SKU, checkout lines are taken in checkout order and accepted while the
     remaining stock covers the whole line; a rejected line consumes nothing.
     This is not a running sum (stock 5 with requests 3, 4, 2 accepts the
-    first and third). A window gives each SKU's demand; one pandas pass over
-    partitions sorted by (sku, checkout time) accepts SKUs whose demand fits
-    their stock without a loop and walks the others keeping one running
-    stock value, never a whole SKU's lines. For a SKU with very many lines
-    only those that could still be accepted are folded.
+    first and third). Lines of SKUs whose demand fits their stock are
+    accepted by an expression; of the others only those that the stock could
+    still cover are walked in order.
+
+One session or SKU may hold a large share of all events. Everything that
+needs an order is therefore counted per minute first (``count_earlier``), and
+only the minutes' totals are added up per session or SKU.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
 
 from shoplens.functions.payload import cart_qty
 from shoplens.sources.tables import ShopTables
+from shoplens.sources.writers import write_work_table
 
 CART_EVENT_TYPES = ("cart_add", "cart_remove", "checkout")
 
 
 def _cart_events(t: ShopTables) -> DataFrame:
-    """Distinct cart events of known sessions and times, hash partitioned by session."""
-    events = (t.event_log
-              .filter(F.col("session_id").isNotNull() & F.col("created_at").isNotNull()
-                      & F.col("event_type").isin(*CART_EVENT_TYPES))
-              .select("session_id", "event_id", "user_id", "event_type", "sku",
-                      "metadata_json", "created_at")
-              .repartition("session_id"))
-    return events.dropDuplicates(["session_id", "event_id"])
-
-
-# Group sizes above which a session or a SKU takes the range-partitioned path.
-HOT_SESSION_EVENTS = 1_000_000
-HOT_SKU_LINES = 1_000_000
-
-
-def _segments_in_order(ev: DataFrame) -> DataFrame:
-    """segment = checkouts strictly before the event in its session (window)."""
-    is_checkout = (F.col("event_type") == "checkout").cast("int")
-    running = (Window.partitionBy("session_id").orderBy("created_at", "event_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return ev.withColumn("segment", F.sum(is_checkout).over(running) - is_checkout)
-
-
-def cart_event_extremes(t: ShopTables) -> dict[str, int]:
-    """Upper bounds on the cart events of one session and the cart adds of
-    one SKU, computed once per table bundle. A log no larger than the
-    smallest hot threshold bounds both by its row count (one cheap count);
-    otherwise one job of two partial aggregations finds the exact maxima."""
-    def compute():
-        total = t.event_log.count()
-        if total <= min(HOT_SESSION_EVENTS, HOT_SKU_LINES):
-            return {"session": total, "sku": total}
-        cart = t.event_log.filter(F.col("event_type").isin(*CART_EVENT_TYPES))
-        per_session = (cart.filter(F.col("session_id").isNotNull()).groupBy("session_id")
-                       .agg(F.count(F.lit(1)).alias("n"))
-                       .agg(F.max("n").alias("n")).select(F.lit("session").alias("k"), "n"))
-        per_sku = (cart.filter(F.col("event_type") == "cart_add").groupBy("sku")
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .agg(F.max("n").alias("n")).select(F.lit("sku").alias("k"), "n"))
-        found = {r.k: r.n or 0 for r in per_session.unionByName(per_sku).collect()}
-        return {"session": found.get("session", 0), "sku": found.get("sku", 0)}
-    return t.fact("cart_event_extremes", compute)
-
-
-def _hot_sessions(t: ShopTables, threshold: int) -> DataFrame | None:
-    """Sessions with more than ``threshold`` cart events, or None when the
-    largest session is below it."""
-    if cart_event_extremes(t)["session"] <= threshold:
-        return None
-    counts = (t.event_log.filter(F.col("session_id").isNotNull()
-                                 & F.col("event_type").isin(*CART_EVENT_TYPES))
-              .groupBy("session_id").agg(F.count(F.lit(1)).alias("n")))
-    return counts.filter(F.col("n") > threshold).select("session_id")
-
-
-def _checkouts_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per row of a partition sorted by (session, time, id): the checkouts
-    before it in the same session within this partition. Vectorised per
-    batch; only the running count of the current session is carried."""
-    current, seen = None, 0
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(_before=pd.Series(dtype="int64"))
-            continue
-        session = pdf["session_id"].to_numpy()
-        checkout = (pdf["event_type"] == "checkout").to_numpy().astype("int64")
-        starts = np.r_[True, session[1:] != session[:-1]]
-        block = np.cumsum(starts) - 1
-        exclusive = np.cumsum(checkout) - checkout
-        before = exclusive - exclusive[np.flatnonzero(starts)][block]
-        if session[0] == current:
-            before[block == 0] += seen
-        current, seen = session[-1], int(before[-1] + checkout[-1])
-        yield pdf.assign(_before=before)
-
-
-def _segments_by_ranges(ev: DataFrame) -> DataFrame:
-    """segment for very large sessions: range partition on (session, time,
-    id), count checkouts within each partition, and add the checkouts of the
-    same session in earlier partitions. The partitioned rows are
-    checkpointed so the counts and the offsets see the same partitions."""
-    from shoplens.session import checkpoint_dir
-
-    spark = ev.sparkSession
-    checkpoint_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("session_id"), F.col("created_at"), F.col("event_id")]
-    cols = ev.columns
-    schema = StructType(ev.schema.fields + [StructField("_part", IntegerType()),
-                                            StructField("_before", LongType())])
-    local = (ev.repartitionByRange(n, *order).sortWithinPartitions(*order)
-             .withColumn("_part", F.spark_partition_id())
-             .mapInPandas(_checkouts_before, schema)
-             .checkpoint(eager=False))
-    totals = local.groupBy("session_id", "_part").agg(
-        F.count_if(F.col("event_type") == "checkout").alias("_n"))
-    earlier = (Window.partitionBy("session_id").orderBy("_part")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("session_id", "_part",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["session_id", "_part"])
-            .select(*cols, (F.col("_offset") + F.col("_before")).alias("segment")))
-
-
-def replayed_lines(t: ShopTables, hot_session_events: int = HOT_SESSION_EVENTS) -> DataFrame:
+    """Distinct cart events of known sessions and times, partitioned by session and minute."""
+    return (t.event_log
+            .filter(F.col("session_id").isNotNull() & F.col("created_at").isNotNull()
+                    & F.col("event_type").isin(*CART_EVENT_TYPES))
+            .select("session_id", F.date_trunc("minute", "created_at").alias("minute"),
+                    "event_id", "user_id", "event_type", "sku", "metadata_json", "created_at")
+            .repartition("session_id", "minute")
+            .dropDuplicates())
+
+
+def count_earlier(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,
+                  counted: Column | None = None) -> DataFrame:
+    """Add ``name``: how many rows of the same ``keys`` come earlier in ``order``.
+
+    ``rows`` has a column ``minute``, the minute of the first ordering column.
+    Rows are ordered within their minute only; the rows of earlier minutes
+    come from one total per minute, so a key with very many rows is spread
+    over tasks. ``counted`` limits the count to rows that satisfy it.
+    """
+    one = (F.lit(True) if counted is None else counted).cast("bigint")
+    within = (Window.partitionBy(*keys, "minute").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = Window.partitionBy(*keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (rows.groupBy(*keys, "minute").agg(F.sum(one).alias("in_minute"))
+               .select(*keys, "minute",
+                       F.coalesce(F.sum("in_minute").over(before), F.lit(0)).alias("in_earlier_minutes")))
+    return (rows.withColumn(name, F.sum(one).over(within) - one)
+            .join(minutes, [*keys, "minute"], "left")
+            .withColumn(name, F.col(name) + F.col("in_earlier_minutes"))
+            .drop("in_earlier_minutes"))
+
+
+def replayed_lines(t: ShopTables) -> DataFrame:
     """One row per (session_id, segment, sku) touched by an add, with the
     cart's number, its first add, its closing checkout and the line's final
     quantity (possibly 0).
 
-    Only the segment needs the events in order (one sort of the cart
-    events); the lines are then hash-aggregated per (session, segment, sku)
-    -- a line's quantity is the sum of its adds after its last remove -- and
-    the per-cart values are windows over the much smaller line rows.
-    Sessions with more than ``hot_session_events`` cart events get their
-    segments from a range-partitioned running count instead of a window,
-    so no session has to fit in one task.
+    Events are first combined per minute, where the lists of adds are short;
+    a line then adds up its minutes since the last remove. Both tables are
+    written to the work folder, so the log is replayed once for all readers.
     """
-    ev = _cart_events(t)
-    hot = _hot_sessions(t, hot_session_events)
-    if hot is None:
-        ev = _segments_in_order(ev)
-    else:
-        ev = (_segments_in_order(ev.join(hot, "session_id", "left_anti"))
-              .unionByName(_segments_by_ranges(ev.join(hot, "session_id", "left_semi"))))
-    pos = F.struct("created_at", "event_id")
     kind = F.col("event_type")
-
-    role = F.when(kind == "checkout", F.lit("checkout")).otherwise(F.lit("line"))
-    grouped = ev.groupBy("session_id", "segment", role.alias("role"), "sku").agg(
-        F.max(F.when((kind == "cart_remove") & F.col("sku").isNotNull(), pos)).alias("last_remove"),
-        F.collect_list(F.when(kind == "cart_add", F.struct(
-            pos.alias("pos"), cart_qty().alias("qty"), F.col("user_id").alias("user_id"))))
-        .alias("adds"),
-        F.max(F.when(kind == "checkout", F.struct("created_at", "event_id", "user_id")))
-        .alias("checkout"))
-    in_segment = Window.partitionBy("session_id", "segment")
-    grouped = grouped.withColumn("checkout", F.max("checkout").over(in_segment))
-    lines = grouped.filter((F.col("role") == "line") & (F.size("adds") > 0))
-    kept = F.filter("adds", lambda a: F.col("last_remove").isNull() | (a["pos"] > F.col("last_remove")))
-    first = F.array_min(F.transform("adds", lambda a: F.struct(a["pos"].alias("pos"),
-                                                                a["user_id"].alias("user_id"))))
-    lines = lines.select(
-        "session_id", "segment", "sku", "checkout",
-        F.aggregate(kept, F.lit(0).cast("bigint"), lambda acc, a: acc + a["qty"]).alias("quantity"),
-        first["pos"].alias("line_first_add"), first["user_id"].alias("add_user_id"))
-    carts_in_session = Window.partitionBy("session_id").orderBy("segment")
-    return (lines
-            .withColumn("cart_seq", F.dense_rank().over(carts_in_session).cast("int"))
-            .withColumn("first_add", F.min("line_first_add").over(in_segment)))
+    events = count_earlier(_cart_events(t), ["session_id"], ["created_at", "event_id"], "segment",
+                           counted=kind == "checkout")
+    position = F.struct("created_at", "event_id", "user_id")
+    last_remove = F.max(F.when((kind == "cart_remove") & F.col("sku").isNotNull(), position))
+    adds = F.collect_list(F.when(kind == "cart_add", F.struct(
+        position.alias("position"), cart_qty().alias("quantity"))))
+    since_remove = F.filter("adds", lambda a: F.col("last_remove").isNull()
+                            | (a["position"] > F.col("last_remove")))
+    # A checkout counts only those before it, so it carries the segment that it closes.
+    minutes = (events.groupBy("session_id", "minute", "segment", "sku")
+               .agg(last_remove.alias("last_remove"), adds.alias("adds"),
+                    F.min(F.when(kind == "cart_add", position)).alias("first_add"),
+                    F.max(F.when(kind == "checkout", position)).alias("checkout"))
+               .select("session_id", "minute", "segment", "sku", "first_add", "checkout",
+                       F.col("last_remove").isNotNull().alias("removed"),
+                       F.aggregate(since_remove, F.lit(0).cast("bigint"),
+                                   lambda total, a: total + a["quantity"]).alias("quantity")))
+    minutes = write_work_table(minutes, "cart-minutes")
+
+    since_removal = F.filter("minutes", lambda m: F.col("last_removal").isNull()
+                             | (m["minute"] >= F.col("last_removal")))
+    lines = (minutes.groupBy("session_id", "segment", "sku")
+             .agg(F.max(F.when(F.col("removed"), F.col("minute"))).alias("last_removal"),
+                  F.collect_list(F.struct("minute", "quantity")).alias("minutes"),
+                  F.count("first_add").alias("with_adds"))
+             .filter(F.col("with_adds") > 0)
+             .select("session_id", "segment", "sku",
+                     F.aggregate(since_removal, F.lit(0).cast("bigint"),
+                                 lambda total, m: total + m["quantity"]).alias("quantity")))
+    carts = (minutes.groupBy("session_id", "segment")
+             .agg(F.min("first_add").alias("first_add"), F.max("checkout").alias("checkout"))
+             .filter(F.col("first_add").isNotNull())
+             .withColumn("minute", F.date_trunc("minute", "first_add.created_at")))
+    numbered = count_earlier(carts, ["session_id"], ["segment"], "earlier").select(
+        "session_id", "segment", "first_add", "checkout",
+        (F.col("earlier") + 1).cast("int").alias("cart_seq"))
+    return write_work_table(lines.join(numbered, ["session_id", "segment"]), "cart-lines")
 
 
 def cart_contents(t: ShopTables, lines: DataFrame | None = None) -> DataFrame:
     """Final lines of every replayed cart with quantity > 0, and whether a
     checkout closed the cart. ``lines`` may pass an already built
-    ``replayed_lines``."""
+    ``replayed_lines``, here and below."""
     lines = lines if lines is not None else replayed_lines(t)
     return (lines.filter(F.col("quantity") > 0)
             .select("session_id", "cart_seq", "sku", "quantity",
                     F.col("checkout").isNotNull().alias("closed_by_checkout")))
 
 
-_FOLD_SCHEMA = StructType([
-    StructField("session_id", LongType()), StructField("cart_seq", IntegerType()),
-    StructField("sku", StringType()), StructField("quantity", LongType()),
-    StructField("co_ts", TimestampType()), StructField("co_id", LongType()),
-    StructField("co_user_id", LongType()), StructField("accepted", BooleanType())])
 _LINE_COLUMNS = ("session_id", "cart_seq", "sku", "quantity", "co_ts", "co_id", "co_user_id")
+_WALKED = ("session_id bigint, cart_seq int, sku string, quantity bigint, co_ts timestamp, "
+           "co_id bigint, co_user_id bigint, accepted boolean")
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Greedy allocation over a partition sorted by (sku, checkout time, id).
-
-    Lines of SKUs whose whole demand fits their stock are accepted without a
-    loop; for the others only the current SKU's remaining stock is carried,
-    so a SKU with very many lines streams through in Arrow batches instead
-    of being gathered.
-    """
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Accept or reject the lines of a partition sorted by (sku, checkout time,
+    id). Only the current SKU's remaining stock is carried between batches."""
     current, remaining = None, 0
     for lines in batches:
-        accepted = (lines["demand"] <= lines["stock"]).to_numpy().copy()
-        for i in np.flatnonzero(~accepted):
-            sku, qty = lines["sku"].iat[i], int(lines["quantity"].iat[i])
+        accepted = np.zeros(len(lines), bool)
+        for i, (sku, quantity, stock) in enumerate(zip(lines["sku"], lines["quantity"], lines["stock"])):
             if sku != current:
-                current, remaining = sku, int(lines["stock"].iat[i])
-            if qty <= remaining:
-                remaining -= qty
+                current, remaining = sku, stock
+            if quantity <= remaining:
+                remaining -= quantity
                 accepted[i] = True
-        out = lines[list(_LINE_COLUMNS)].copy()
-        out["accepted"] = accepted
-        yield out
-
+        yield lines[list(_LINE_COLUMNS)].assign(accepted=accepted)
 
-def _fold(lines: DataFrame) -> DataFrame:
-    """Greedy allocation of lines (with ``stock`` and ``demand``) per SKU in order.
 
-    The explicit repartition keeps every line of a SKU in one partition
-    (adaptive skew splitting applies to joins, not to it)."""
-    return (lines.select(*_LINE_COLUMNS, "stock", "demand")
-            .repartition("sku")
-            .sortWithinPartitions("sku", "co_ts", "co_id")
-            .mapInPandas(_fold_partition, _FOLD_SCHEMA))
-
-
-def _fold_hot(lines: DataFrame) -> DataFrame:
-    """Greedy allocation for SKUs with very many over-demanded lines.
-
-    Remaining stock only falls, so the accepted lines of one quantity q are a
-    prefix (in checkout order) of that SKU's q-lines, and at most
-    floor(stock / q) of them. Lines beyond that prefix are rejected without
-    folding; the fold sees at most about stock * (1 + ln stock) lines per SKU,
-    however many lines the SKU has. Positions within (sku, quantity) come
-    from a range-partitioned dense rank, so a hot SKU is spread over tasks.
-    """
-    from shoplens.operators.keys import dense_rank_by
-
-    order = [F.col(c).asc_nulls_last() for c in
-             ("sku", "quantity", "co_ts", "co_id", "session_id", "cart_seq")]
-    ranked = dense_rank_by(lines.select(*_LINE_COLUMNS, "stock", "demand"), order, name="pos",
-                           eager=False)
-    starts = ranked.groupBy("sku", "quantity").agg(F.min("pos").alias("first_pos"))
-    placed = ranked.join(starts, ["sku", "quantity"])
-    within = F.col("pos") - F.col("first_pos") + 1
-    cap = F.when(F.col("quantity") > 0, F.floor(F.col("stock") / F.col("quantity")))
-    candidate = within <= F.coalesce(cap, F.lit(0))
-    rejected = (placed.filter(~candidate).select(*_LINE_COLUMNS)
-                .withColumn("accepted", F.lit(False)))
-    return _fold(placed.filter(candidate)).unionByName(rejected)
-
-
-def allocated_lines(t: ShopTables, hot_sku_lines: int = HOT_SKU_LINES) -> DataFrame:
+def allocated_lines(t: ShopTables, lines: DataFrame | None = None) -> DataFrame:
     """Checkout lines with the allocation decision and their checkout's
     time, id and user (for pricing).
 
-    One pass: a window gives each SKU's demand, the stock is joined, and a
-    partition-wise fold accepts fitting SKUs outright and walks the others.
-    SKUs with more than ``hot_sku_lines`` lines go through the prefix pruning
-    of ``_fold_hot`` first.
+    Remaining stock only falls, so the accepted lines of one quantity q are
+    the first ones in checkout order, at most floor(stock / q) of them. Lines
+    behind those are rejected by position; at most about stock * (1 + ln
+    stock) lines of a SKU are walked, however many it has.
     """
-    lines = (replayed_lines(t)
-             .filter((F.col("quantity") > 0) & F.col("checkout").isNotNull())
+    lines = lines if lines is not None else replayed_lines(t)
+    lines = (lines.filter((F.col("quantity") > 0) & F.col("checkout").isNotNull())
              .select("session_id", "cart_seq", "sku", "quantity",
                      F.col("checkout.created_at").alias("co_ts"),
                      F.col("checkout.event_id").alias("co_id"),
                      F.col("checkout.user_id").alias("co_user_id")))
-    stock = t.inventory.select(
+    available = t.inventory.select(
         "sku", F.greatest(F.coalesce(F.col("qty_available"), F.lit(0)), F.lit(0))
         .cast("bigint").alias("stock"))
-    # One shuffle by SKU serves the demand total, the line count and the split.
-    per_sku = Window.partitionBy("sku")
-    # A line without a SKU matches no stock row: stock 0, always rejected.
-    known = (lines
-             .withColumn("demand", F.sum("quantity").over(per_sku))
-             .withColumn("n_lines", F.count(F.lit(1)).over(per_sku))
-             .join(stock, "sku", "left")
-             .withColumn("stock", F.coalesce(F.col("stock"), F.lit(0).cast("bigint"))))
-    if not _may_have_hot_skus(t, hot_sku_lines):
-        return _fold(known)
-    hot = F.col("n_lines") > hot_sku_lines
-    return _fold(known.filter(~hot)).unionByName(_fold_hot(known.filter(hot)))
-
-
-def _may_have_hot_skus(t: ShopTables, hot_sku_lines: int) -> bool:
-    """Whether some SKU has more cart adds than ``hot_sku_lines``: every cart
-    line needs an add, so otherwise no SKU can have that many lines."""
-    return cart_event_extremes(t)["sku"] > hot_sku_lines
+    per_sku = lines.groupBy("sku").agg(F.sum("quantity").alias("demand")).join(available, "sku")
+    # A line without a SKU, or with one that has no stock row, is rejected.
+    known = lines.join(per_sku, "sku", "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
+    fits = F.coalesce(F.col("demand") <= F.col("stock"), F.lit(False))
+    possible = F.col("quantity") <= F.col("stock")
+    clear = known.filter(fits | ~possible).select(*_LINE_COLUMNS, fits.alias("accepted"))
+
+    scarce = count_earlier(
+        known.filter(~fits & possible).withColumn("minute", F.date_trunc("minute", "co_ts")),
+        ["sku", "quantity"], ["co_ts", "co_id"], "earlier")
+    candidate = F.col("earlier") < F.floor(F.col("stock") / F.col("quantity"))
+    behind = scarce.filter(~candidate).select(*_LINE_COLUMNS, F.lit(False).alias("accepted"))
+    walked = (scarce.filter(candidate).select(*_LINE_COLUMNS, "stock")
+              .repartition("sku").sortWithinPartitions("sku", "co_ts", "co_id")
+              .mapInPandas(_walk, _WALKED))
+    return clear.unionByName(behind).unionByName(walked)
 
 
 def allocate_stock(t: ShopTables) -> DataFrame:
@@ -318,20 +192,20 @@ def allocate_stock(t: ShopTables) -> DataFrame:
     return allocated_lines(t).select("session_id", "cart_seq", "sku", "quantity", "accepted")
 
 
-def cart_lifecycle(t: ShopTables, allocated: DataFrame | None = None) -> DataFrame:
+def cart_lifecycle(t: ShopTables, allocated: DataFrame | None = None,
+                   lines: DataFrame | None = None) -> DataFrame:
     """Status, creation and last-update time of every replayed cart.
 
     converted: closed by a checkout with an accepted line; abandoned: closed
     with no accepted line, or still holding lines when the session's events
     end; active: not closed and emptied.
     """
-    lines = replayed_lines(t)
+    lines = lines if lines is not None else replayed_lines(t)
     carts = lines.groupBy("session_id", "cart_seq").agg(
         F.min("first_add").alias("first_add"),
-        F.min_by("add_user_id", "line_first_add").alias("user_id"),
-        F.first("checkout").alias("checkout"),
+        F.max("checkout").alias("checkout"),
         F.max(F.col("quantity") > 0).alias("has_lines"))
-    decisions = allocated if allocated is not None else allocate_stock(t)
+    decisions = allocated if allocated is not None else allocated_lines(t, lines)
     accepted = (decisions.groupBy("session_id", "cart_seq")
                 .agg(F.max("accepted").alias("any_accepted")))
     session_end = (t.event_log
@@ -348,5 +222,5 @@ def cart_lifecycle(t: ShopTables, allocated: DataFrame | None = None) -> DataFra
                .otherwise(created))
     return (carts.join(accepted, ["session_id", "cart_seq"], "left")
             .join(session_end, "session_id", "left")
-            .select("session_id", "cart_seq", "user_id", status.alias("status"),
-                    created.alias("created_at"), updated.alias("updated_at")))
+            .select("session_id", "cart_seq", F.col("first_add.user_id").alias("user_id"),
+                    status.alias("status"), created.alias("created_at"), updated.alias("updated_at")))

@@ -47,15 +47,16 @@ def run_orders_from_activity(t: ShopTables, out: str, tax_rate: str = "0.08",
     """Carts, allocation, orders, lines, payments, shipments and the stock
     after sales, written under ``out``; returns the order headers.
 
-    The allocated lines are written first and everything downstream reads
-    them back, so the replay and the allocation run once and a lost executor
-    never re-runs them.
+    The replayed and the allocated lines are stored first and everything
+    downstream reads them back, so the replay and the allocation run once and
+    a lost executor never re-runs them.
     """
-    allocated = _write(lifecycle.allocated_lines(t), f"{out}/allocated_lines")
+    lines = lifecycle.replayed_lines(t)
+    allocated = _write(lifecycle.allocated_lines(t, lines), f"{out}/allocated_lines")
     accepted = allocated.filter(F.col("accepted"))
 
-    _write(lifecycle.cart_lifecycle(t, allocated=allocated), f"{out}/carts")
-    _write(lifecycle.cart_contents(t), f"{out}/cart_lines")
+    _write(lifecycle.cart_lifecycle(t, allocated=allocated, lines=lines), f"{out}/carts")
+    _write(lifecycle.cart_contents(t, lines), f"{out}/cart_lines")
 
     orders = checkout.price_orders(t, tax_rate=tax_rate, shipping_option=shipping_option,
                                    allocated=allocated)

@@ -78,7 +78,6 @@ class ShopTables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._facts: dict[str, object] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -92,13 +91,6 @@ class ShopTables:
             self._frames[name] = scan_table(self.spark, self.root, name)
         return self._frames[name]
 
-    def fact(self, name: str, compute):
-        """A small value derived from the tables (such as a maximum group
-        size used to choose a plan), computed once per bundle."""
-        if name not in self._facts:
-            self._facts[name] = compute()
-        return self._facts[name]
-
     def with_tables(self, **frames: DataFrame) -> "ShopTables":
         merged = dict(self._frames)
         merged.update(frames)

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import new_run_dir
+
 POINTER = "_current"
 POINTER_SCHEMA = "path string, mark bigint, number bigint"
 
@@ -85,6 +87,14 @@ def read_current(spark: SparkSession, base: str, schema=None, fmt: str = "parque
     return reader.load(path)
 
 
+def write_work_table(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table to the shared work folder and read it back:
+    later steps do not depend on the executors that computed it."""
+    path = f"{new_run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, defaults: dict | None = None,
                  partition_by: tuple[str, ...] = ()) -> None:
     """Bulk append; omitted columns take their declared default."""

@@ -38,7 +38,7 @@ CART_LINE_SCHEMA = StructType([
 _BUFFER_STATE = StructType([StructField("buffer", StringType())])
 RECENT_VIEWS_SCHEMA = StructType([StructField("user_id", LongType()),
                                   StructField("skus", ArrayType(StringType()))])
-_DIGITS = re.compile(r"^[0-9]+$")
+_DIGITS = re.compile(r"-?[0-9]+")
 
 
 def payload_qty(payload: str | None) -> int:
@@ -52,7 +52,7 @@ def payload_qty(payload: str | None) -> int:
         return 1
     raw = value["qty"]
     text = raw if isinstance(raw, str) else json.dumps(raw)
-    return int(text) if _DIGITS.match(text) else 1
+    return int(text) if _DIGITS.fullmatch(text) else 1
 
 
 def replay_session(session_id: int, events: list[dict]) -> list[tuple]:

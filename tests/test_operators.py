@@ -233,12 +233,10 @@ def _sequential_allocation(lines, stock):
     return decided
 
 
-@pytest.mark.parametrize("hot_sku_lines", [0, 1_000_000])
-def test_allocation_equals_sequential_walk(spark, hot_sku_lines):
+def test_allocation_equals_sequential_walk(spark):
     t = ShopTables(spark, os.path.join(data_dir(), "sf0.01"))
-    got = {(r.session_id, r.cart_seq, r.sku): r.accepted
-           for r in lifecycle.allocated_lines(t, hot_sku_lines=hot_sku_lines).collect()}
     lines = lifecycle.allocated_lines(t).collect()
+    got = {(r.session_id, r.cart_seq, r.sku): r.accepted for r in lines}
     stock = {r.sku: max(r.qty_available or 0, 0) for r in t.inventory.collect()}
     assert got == _sequential_allocation(lines, stock)
     accepted = defaultdict(int)

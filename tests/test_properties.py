@@ -16,7 +16,7 @@ from shoplens.sources.tables import ShopTables
 from shoplens.streaming.stateful import payload_qty, replay_session
 
 KINDS = ["cart_add", "cart_add", "cart_add", "cart_remove", "checkout", "view"]
-PAYLOADS = ['{"qty":1}', '{"qty":2}', '{"qty":"3"}', None, "{bad", '{"qty":0}', "{}"]
+PAYLOADS = ['{"qty":1}', '{"qty":2}', '{"qty":"3"}', None, "{bad", '{"qty":0}', '{"qty":-1}', "{}"]
 BASE = dt.datetime(2025, 3, 1, 9, 0)
 
 event = st.tuples(
@@ -50,24 +50,21 @@ def _expected(generated):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(generated=events_strategy, partitions=st.integers(1, 4),
-       hot=st.sampled_from([0, 3, 1_000_000]))
-def test_replay_matches_sequential(spark, generated, partitions, hot):
+@given(generated=events_strategy, partitions=st.integers(1, 4))
+def test_replay_matches_sequential(spark, generated, partitions):
     t = ShopTables(spark, None, {"event_log": _frame(spark, generated, partitions)})
-    lines = lifecycle.replayed_lines(t, hot_session_events=hot)
-    got = {tuple(r) for r in lifecycle.cart_contents(t, lines=lines).collect()}
+    got = {tuple(r) for r in lifecycle.cart_contents(t).collect()}
     assert got == _expected(generated)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(generated=events_strategy, stock_a=st.integers(-2, 6), stock_b=st.integers(0, 6),
-       hot=st.sampled_from([0, 1_000_000]))
-def test_allocation_never_oversells(spark, generated, stock_a, stock_b, hot):
+@given(generated=events_strategy, stock_a=st.integers(-2, 6), stock_b=st.integers(0, 6))
+def test_allocation_never_oversells(spark, generated, stock_a, stock_b):
     inventory = spark.createDataFrame(
         [("a", stock_a, 0, None), ("b", stock_b, 0, None)],
         "sku string, qty_available int, qty_reserved int, updated_at timestamp")
     t = ShopTables(spark, None, {"event_log": _frame(spark, generated, 2), "inventory": inventory})
-    lines = lifecycle.allocated_lines(t, hot_sku_lines=hot).collect()
+    lines = lifecycle.allocated_lines(t).collect()
     stock = {"a": max(stock_a, 0), "b": max(stock_b, 0)}
     remaining = dict(stock)
     for line in sorted(lines, key=lambda r: (str(r.sku), r.co_ts, r.co_id)):
