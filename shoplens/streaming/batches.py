@@ -173,9 +173,14 @@ def start_append_sink(df: DataFrame, out: str, checkpoint: str,
     return _start(df, handler, checkpoint, available_now)
 
 
-def read_latest_per_key(spark: SparkSession, out: str, key: str) -> DataFrame:
+def read_latest_per_key(spark: SparkSession, out: str, *key: str) -> DataFrame:
     """The last row written for every key, across batches."""
     rows = spark.read.parquet(out)
-    cols = [c for c in rows.columns if c not in (key, "batch")]
+    cols = [c for c in rows.columns if c not in (*key, "batch")]
     latest = F.max_by(F.struct(*cols), F.col("batch"))
-    return rows.groupBy(key).agg(latest.alias("r")).select(key, *[f"r.{c}" for c in cols])
+    return rows.groupBy(*key).agg(latest.alias("r")).select(*key, *[f"r.{c}" for c in cols])
+
+
+def read_cart_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Current lines of the carts written by ``stateful.cart_state_stream``."""
+    return read_latest_per_key(spark, out, "session_id", "cart_seq", "sku").filter("quantity > 0")

@@ -5,11 +5,17 @@ checkpointed with the stream, so a restart resumes from the same state.
 
 Carts (``cart_state_stream``)
     A session's cart events are buffered until the event-time watermark
-    (largest event time seen minus the allowed delay) passes the session's
-    last event; the session is then replayed in (created_at, event_id) order
-    with the same rules as the batch replay and its final lines are emitted.
-    Events that arrive after their session was closed are older than the
-    watermark and are dropped, so they never change a closed cart.
+    (largest event time seen minus the allowed delay) passes the last of
+    them; they are then replayed in (created_at, event_id) order with the
+    same rules as the batch replay, and the lines are emitted. Only the
+    number of carts and the lines of the open cart stay in the state, so a
+    session that goes on after a pause continues its cart: changed lines are
+    emitted again under the same key, a removed one with quantity 0, and
+    ``batches.read_cart_lines`` takes the latest. Events no newer than the
+    replayed ones are late and never change a cart.
+
+    The state grows with the number of sessions; keep it in Spark's RocksDB
+    state store, as ``build_session`` does.
 
 Recent views (``recent_views_stream``)
     Each user keeps at most ``n`` views (newest by created_at, event_id);
@@ -55,60 +61,71 @@ def payload_qty(payload: str | None) -> int:
     return int(text) if _DIGITS.fullmatch(text) else 1
 
 
+def replay(events: list[dict], carts: int = 0,
+           cart: dict | None = None) -> tuple[dict[tuple, tuple], int, dict | None]:
+    """Replay more cart events of a session that has opened ``carts`` carts;
+    ``cart`` holds the lines {sku: quantity} of the one still open, if any.
+
+    Returns {(cart_seq, sku): (quantity, closed_by_checkout)} for the lines of
+    every cart that was open, then ``carts`` and ``cart`` after the events.
+    """
+    lines = {(carts, sku): (quantity, False) for sku, quantity in (cart or {}).items()}
+    for e in sorted(events, key=lambda e: (e["ts"], e["id"])):
+        sku = e["sku"]
+        if e["type"] == "checkout":
+            lines.update({(carts, s): (quantity, True) for s, quantity in (cart or {}).items()})
+            cart = None
+        elif e["type"] == "cart_add":
+            if cart is None:
+                carts, cart = carts + 1, {}
+            cart[sku] = cart.get(sku, 0) + e["qty"]
+            lines[carts, sku] = (cart[sku], False)
+        elif cart and sku is not None and sku in cart:
+            del cart[sku]
+            lines[carts, sku] = (0, False)
+    return lines, carts, cart
+
+
 def replay_session(session_id: int, events: list[dict]) -> list[tuple]:
     """Final lines of every cart of one session (see ``operators.lifecycle``)."""
-    segment, next_seq = 0, 0
-    seq_of: dict[int, int] = {}
-    closed: set[int] = set()
-    lines: dict[tuple, int] = {}
-    for e in sorted(events, key=lambda e: (e["ts"], e["id"])):
-        kind = e["type"]
-        if kind == "checkout":
-            closed.add(segment)
-            segment += 1
-        elif kind == "cart_add":
-            if segment not in seq_of:
-                next_seq += 1
-                seq_of[segment] = next_seq
-            key = (segment, e["sku"])
-            lines[key] = lines.get(key, 0) + e["qty"]
-        elif kind == "cart_remove" and e["sku"] is not None:
-            lines.pop((segment, e["sku"]), None)
-    return [(session_id, seq_of[seg], sku, qty, seg in closed)
-            for (seg, sku), qty in lines.items() if qty > 0]
+    return [(session_id, *key, *line) for key, line in replay(events)[0].items() if line[0] > 0]
 
 
 def _cart_state(key: tuple, batches: Iterator[pd.DataFrame],
                 state: GroupState) -> Iterator[pd.DataFrame]:
-    session_id = int(key[0])
+    columns = CART_LINE_SCHEMA.fieldNames()
+    session = json.loads(state.get[0]) if state.exists else {
+        "events": {}, "carts": 0, "cart": None, "replayed_to": None}
+    events = session["events"]
     if state.hasTimedOut:
-        buffered = json.loads(state.get[0])
-        state.remove()
-        rows = replay_session(session_id, list(buffered.values()))
-        yield pd.DataFrame(rows, columns=[f.name for f in CART_LINE_SCHEMA.fields])
+        cart = None if session["cart"] is None else dict(session["cart"])
+        lines, carts, cart = replay(list(events.values()), session["carts"], cart)
+        # Lines as pairs: JSON has no null keys.
+        state.update((json.dumps({
+            "events": {}, "carts": carts, "cart": None if cart is None else list(cart.items()),
+            "replayed_to": max(e["ts"] for e in events.values())}),))
+        yield pd.DataFrame([(int(key[0]), *k, *line) for k, line in lines.items()], columns=columns)
         return
-    watermark = state.getCurrentWatermarkMs()
-    buffered = json.loads(state.get[0]) if state.exists else {}
+    watermark, replayed_to = state.getCurrentWatermarkMs(), session["replayed_to"]
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             ts = int(row.ts_micros)
-            if not state.exists and not buffered and ts // 1000 < watermark:
-                continue  # late event of a session that is already closed
-            buffered[str(row.event_id)] = {
+            if ts <= replayed_to if replayed_to is not None else not events and ts // 1000 < watermark:
+                continue
+            events[str(row.event_id)] = {
                 "id": int(row.event_id), "ts": ts, "type": row.event_type,
                 "sku": None if pd.isna(row.sku) else row.sku,
                 "qty": payload_qty(None if pd.isna(row.metadata_json) else row.metadata_json)}
-    if not buffered:
-        return
-    last_ms = max(e["ts"] for e in buffered.values()) // 1000
-    state.update((json.dumps(buffered),))
-    state.setTimeoutTimestamp(max(last_ms, watermark) + 1)
-    yield pd.DataFrame([], columns=[f.name for f in CART_LINE_SCHEMA.fields])
+    if events:
+        last_ms = max(e["ts"] for e in events.values()) // 1000
+        state.update((json.dumps(session),))
+        state.setTimeoutTimestamp(max(last_ms, watermark) + 1)
+    yield pd.DataFrame([], columns=columns)
 
 
 def cart_state_stream(events: DataFrame, delay: str = "4 hours") -> DataFrame:
-    """Closed-cart lines from a stream of events, emitted when each session's
-    events are complete (the watermark passed its last event)."""
+    """Cart lines from a stream of events, emitted when the watermark has
+    passed a session's last event, and again if the session changes them later."""
     cart_events = (events.withWatermark("created_at", delay)
                    .filter(F.col("session_id").isNotNull() & F.col("created_at").isNotNull()
                            & F.col("event_type").isin(*CART_EVENT_TYPES))
