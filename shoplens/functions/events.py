@@ -16,14 +16,13 @@ EVENT_COLUMNS = ("event_id", "user_id", "session_id", "device_id", "event_type",
                  "sku", "metadata_json", "created_at")
 
 
-def one_row_per_event(events: DataFrame, *keys: str) -> DataFrame:
+def one_row_per_event(events: DataFrame) -> DataFrame:
     """Keep one copy of every event.
 
-    ``keys`` may name columns that are constant for an event (such as
-    ``session_id``); they are added to the de-duplication key so that a later
-    window or aggregation on them reuses the same hash partitioning.
+    Copies are equal in every column, so all columns are the key: Spark then
+    hashes the rows, where values outside the key would make it sort them.
     """
-    return events.dropDuplicates([*keys, "event_id"])
+    return events.dropDuplicates()
 
 
 def of_type(events: DataFrame, *types: str) -> DataFrame:
