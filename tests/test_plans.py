@@ -10,7 +10,9 @@ import re
 
 import pytest
 
+from shoplens.operators import lifecycle
 from shoplens.plans import jobs
+from shoplens.sources.tables import ShopTables
 
 WHOLE_TABLE_WINDOW_ALLOWED: set[str] = set()
 # Iterative jobs run many plans; they are checked by their own tests.
@@ -55,3 +57,18 @@ def test_global_window_is_detected(spark, sf_small):
     ranked = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert GLOBAL_WINDOW.search(plan_text(ranked))
     assert not GLOBAL_WINDOW.search(plan_text(jobs.cart_contents(spark, sf_small)))
+
+
+def test_cart_events_are_not_gathered_by_session(spark, sf_small):
+    events = lifecycle._cart_events(ShopTables(spark, sf_small))
+    plan = plan_text(lifecycle.count_earlier(events, ["session_id"], ["created_at", "event_id"],
+                                             "earlier")).splitlines()
+    by_session = [i for i, line in enumerate(plan) if re.search(r"hashpartitioning\(session_id#\w+, \d+\)", line)]
+    # Only the totals per session and minute come together, never the events.
+    assert by_session and all("HashAggregate(keys=[session_id" in plan[i + 1] for i in by_session)
+
+
+@pytest.mark.parametrize("name", ["normalize_events", "session_activity"])
+def test_copies_of_events_are_removed_without_sorting(spark, sf_small, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf_small))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
