@@ -1,14 +1,14 @@
 """Fingerprint documents by consistent weighted sampling, with built-in Spark functions only.
 
-A text is a set of weighted terms: its shingles, each weighted by how often it stands there. For
-a term t of weight w and a sample k, hashes of (t, k) give r and c, both gamma-distributed with
-shape 2, and b, uniform. With q = floor(ln w / r + b), the value ln c - r * (q - b + 1) is
-smallest for a term that two texts pick together with a probability equal to their generalised
-Jaccard similarity, the sum of the smaller weights over the sum of the larger ones.
+A text is a set of weighted terms: its shingles, each weighted by how often it stands there. These
+weights are whole numbers, so a term of weight w is w units: its first, second, ... occurrence. Each
+of the LANES * SLOTS samples hashes all units of a text anew and keeps the smallest hash. Two texts
+agree in a sample with a probability equal to their generalised Jaccard similarity, the sum of the
+smaller weights over the sum of the larger ones, and the likeness of two fingerprints is the share
+of samples that agree.
 
-Terms are dealt to BINS bins, and each is tried for the SLOTS samples of its bin only, so a text
-costs SLOTS values per term instead of BINS * SLOTS. A bin without terms has no samples, and the
-likeness of two fingerprints is the share of agreeing samples among those that either text has.
+A unit goes through the aggregation once for each lane, as Spark compiles SLOTS minima in a row into
+faster code than all of them.
 
 Defined results: a null text counts as empty; two texts without words have likeness 1, one
 without and one with words 0; a text with fewer words than a shingle is one term; a null
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.text import documents, words
 
-BINS, SLOTS = 16, 8
+LANES, SLOTS = 4, 32
 
 
 def shingle_hashes(text: Column, size: int) -> Column:
@@ -42,20 +42,6 @@ def weighted_terms(terms: Column) -> Column:
         F.get(terms, e).alias("term"), (e - F.coalesce(F.get(ends, k - 1), F.lit(-1))).alias("weight"))))[0]
 
 
-def samples(term: Column, weight: Column) -> list[Column]:
-    """The values of one weighted term for the SLOTS samples of its bin."""
-    out = []
-    for k in range(SLOTS):
-        first, second = F.xxhash64(term, F.lit(2 * k)), F.xxhash64(term, F.lit(2 * k + 1))
-        part = lambda h, at: (F.shiftrightunsigned(h, at).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / (1 << 21)
-        r = -F.log(part(first, 0) * part(first, 21))
-        c = -F.log(part(first, 42) * part(second, 0))
-        b = part(second, 21)
-        q = F.floor(F.log(weight) / r + b)
-        out.append(F.log(c) - r * (q - b + 1))
-    return out
-
-
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples among those that at least one of two fingerprints has."""
     pairs = F.zip_with(a, b, lambda x, y: F.when(x.isNull() & y.isNull(), None).otherwise(F.coalesce(x == y, F.lit(False))))
@@ -70,23 +56,24 @@ def as_text(samples: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, key: list[str], names: list[str], shingle_words: int = 5) -> DataFrame:
-    """One row per key: for each text column of names, an array of BINS * SLOTS samples (null: none).
+    """One row per key: for each text column of names, an array of LANES * SLOTS samples (null: no words).
 
     key has to identify the rows. Texts already dealt out by a part of the key are not moved again.
     """
     terms = texts.select(*key, *(shingle_hashes(F.col(n), shingle_words).alias(n) for n in names))
     terms = terms.select(*key, F.explode_outer(F.concat(*(F.transform(weighted_terms(F.col(n)), lambda t: F.struct(
         F.lit(i).alias("text"), t["term"].alias("term"), t["weight"].alias("weight")))
-        for i, n in enumerate(names)))).alias("t")).select(*key, "t.text", "t.term", F.col("t.weight").cast("double").alias("weight"))
-    bin_of = F.pmod(F.xxhash64("term", F.lit(-1)), F.lit(BINS)).cast("int")
-    values = terms.select(*key, "text", bin_of.alias("bin"),
-                          *(v.alias(f"s{k}") for k, v in enumerate(samples(F.col("term"), F.col("weight")))))
-    least = values.groupBy(*key, "text", "bin").agg(*(F.min(f"s{k}").alias(f"s{k}") for k in range(SLOTS)))
-    found = least.select(*key, F.struct("text", "bin", F.array(*(F.shiftrightunsigned(F.xxhash64(f"s{k}"), 33).cast("int") for k in range(SLOTS)))
+        for i, n in enumerate(names)))).alias("t")).select(*key, "t.*")
+    # A text without words keeps one row, whose text is null.
+    units = terms.select(*key, "text", "term", F.explode_outer(F.sequence(F.lit(1), F.col("weight") * LANES)).alias("nth")) \
+        .select(*key, "text", F.pmod("nth", F.lit(LANES)).alias("lane"), F.xxhash64("term", "nth").alias("unit"))
+    least = units.groupBy(*key, "text", "lane").agg(*(
+        F.min(F.xxhash64(F.col("unit").bitwiseXOR(F.lit(k)))).alias(f"s{k}") for k in range(SLOTS)))
+    found = least.select(*key, F.struct("text", "lane", F.array(*(F.shiftrightunsigned(F.xxhash64(f"s{k}"), 33).cast("int") for k in range(SLOTS)))
                                         .alias("samples")).alias("part")).groupBy(*key).agg(F.collect_list("part").alias("parts"))
     none = F.array_repeat(F.lit(None).cast("int"), SLOTS)
-    return found.select(*key, *(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.coalesce(
-        F.get(F.filter("parts", lambda p: (p["text"] == i) & (p["bin"] == b)), F.lit(0))["samples"], none))).alias(n)
+    return found.select(*key, *(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lambda lane: F.coalesce(
+        F.get(F.filter("parts", lambda p: (p["text"] == i) & (p["lane"] == lane)), F.lit(0))["samples"], none))).alias(n)
         for i, n in enumerate(names)))
 
 

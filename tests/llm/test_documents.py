@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,18 @@ def test_fingerprints_estimate_jaccard_similarity(spark, rows):
     assert np.abs(errors).mean() < 0.08 and abs(np.mean(errors)) < 0.04
 
 
+def test_fingerprints_weigh_repeated_lines(spark):
+    """A line that makes up most of a text counts as often as it stands there."""
+    rng = random.Random(4)
+    line = invented(rng, 5)
+    texts = [(i, *("\n".join([line] * 200 + [invented(rng, 400)]) for _ in range(2))) for i in range(8)]
+    texts += [(i, "\n".join([line] * 90), "\n".join([line] * 30)) for i in range(8, 10)]
+    found = fingerprints.fingerprints(spark.createDataFrame(texts, "doc_id bigint, a string, b string"), ["doc_id"], ["a", "b"])
+    for r in found.select("doc_id", fingerprints.likeness("a", "b").alias("near")).collect():
+        a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in map(WORD.findall, texts[r.doc_id][1:]))
+        assert r.near == pytest.approx((a & b).total() / (a | b).total(), abs=0.16)
+
+
 def test_preferences_share_the_common_turns(spark):
     # Conversations made up for this test.
     turns = [(1, side, i, role, text) for side, last in (("chosen", "yes"), ("rejected", "no <|end|>"))
