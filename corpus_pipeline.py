@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.jaccard_join import near_duplicates
+from shoplens.llm.jaccard_join import near_duplicates, with_node
 from shoplens.llm.mixing import mix
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality_classifier import accepted, fit_quality_model
@@ -29,13 +29,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates.
 
-    Of rows that share a doc_id one stays. Rows without a doc_id all stay.
+    Rows that share a doc_id are judged by their own texts: each stays unless it is a near copy of
+    another row that stays. Rows without a doc_id or without words all stay.
     """
     groups = saved(near_duplicates(docs), "groups")
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id").join(others, "doc_id", "left_anti")
-    single = docs.join(others.unionByName(repeated), "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    is_first = F.expr("component_id = doc_id AND node = first_node")
+    others = groups.where(~is_first).select("doc_id").distinct()
+    shared = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.join(others.unionByName(shared), "doc_id", "left_anti")
+    rows = with_node(docs.join(shared, "doc_id", "left_semi"))
+    firsts = rows.where("node <> 0").join(groups.where(is_first).select("doc_id", "node"), ["doc_id", "node"], "left_semi")
+    one = firsts.groupBy("doc_id", "node").agg(F.min_by(F.struct(*docs.columns), "text").alias("row")).select("row.*")
+    return single.unionByName(one).unionByName(rows.where("node = 0").select(docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -120,6 +120,16 @@ def sets_of(docs: DataFrame, size: int) -> DataFrame:
         found, "doc_id bigint, node bigint, n_shingles bigint, sketch array<bigint>, members binary")
 
 
+def with_node(docs: DataFrame, size: int = 5) -> DataFrame:
+    """docs with the hash of each text's set as column node."""
+    @F.arrow_udf("bigint")
+    def node(text: pa.Array) -> pa.Array:
+        values, at = word_hashes(pc.ascii_lower(text))
+        return pa.array([set_hash(shingles(values[a:b], size)) for a, b in zip(at, at[1:])], pa.int64())
+
+    return docs.withColumn("node", node("text"))
+
+
 def node_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, key) for the rarest lanes of each set, as far as other sets have them too."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +196,9 @@ def alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id that links lead to, for each row.
 
-    Two texts are linked when their sets' Jaccard similarity is at least percent / 100.
+    Two texts are linked when their sets' Jaccard similarity is at least percent / 100. As a doc_id
+    can stand for several texts, node is the hash of the row's own set (0: no words), and
+    first_node that of the text that component_id stands for.
     """
     nodes = saved(sets_of(docs, shingle_words).drop("members"), "nodes")
     group = Window.partitionBy("key")
@@ -219,11 +231,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     firsts = nodes.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("first")).join(merged, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
-    firsts = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("component_id")), "component")
-    return nodes.join(firsts.select("node", "component_id"), "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    lowest = F.min(F.when(F.col("first").isNotNull(), F.struct("first", "node")))
+    firsts = firsts.join(firsts.groupBy("component").agg(lowest.alias("lowest")), "component")
+    return nodes.join(firsts.select("node", "lowest"), "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("lowest.first", "doc_id").alias("component_id"), "node",
+        F.coalesce("lowest.node", "node").alias("first_node"))
 
 
 def joined_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
-    return near_duplicates(documents(spark, sf_dir), shingle_words=4, percent=85)
+    return near_duplicates(documents(spark, sf_dir), shingle_words=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")

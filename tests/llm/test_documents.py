@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from shoplens.llm import (decision_lists, fingerprints, jaccard_join, language_id, mixing, packing, preferences,
                           quality_classifier, substring_dedup, token_store)
 from shoplens.llm.components import connected_components
@@ -145,6 +146,16 @@ def test_near_duplicates_match_all_pairs(docs, none, rows, size, percent):
     assert jaccard_join.near_duplicates(none, size, percent).count() == 0
 
 
+def test_one_of_each_group_judges_rows_that_share_a_doc_id(spark):
+    """Clashing ids of merged sources: only near copies go, each text keeps one row."""
+    rng = random.Random(8)
+    a, b, c, d = (invented(rng, 60) for _ in range(4))
+    table = [(1, a), (2, a + " end"), (2, b), (3, c), (3, d), (4, c), (5, b), (6, d), (6, d), (7, None), (7, ""), (None, a)]
+    docs = spark.createDataFrame(table, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (3, d), (7, None), (7, ""), (None, a)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30] + [(7, 7)], "a bigint, b bigint")
     assert {r.node: r.component for r in connected_components(edges).collect()} == {
