@@ -20,10 +20,14 @@ from shoplens.llm.text import documents, held_out, saved
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts. A quarter of the labels stays unused, for tests."""
+    """Documents that the quality classifier accepts; all, if the labels are missing or of one kind only.
+
+    A quarter of the labels stays unused, for tests.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id"), 4, 2))
     labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    return accepted(docs, fit_quality_model(document_counts(labelled), labels))
+    model = fit_quality_model(document_counts(labelled), labels)
+    return accepted(docs, model) if model.learnt else docs
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

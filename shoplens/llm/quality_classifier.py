@@ -38,6 +38,11 @@ class QualityModel:
     raw: np.ndarray
     calibrated: np.ndarray
 
+    @property
+    def learnt(self) -> bool:
+        """False without labels of both kinds: all texts then have one score."""
+        return bool(self.weights.any())
+
     def fourier(self, x: np.ndarray) -> np.ndarray:
         z = np.cos((x - self.mean) / self.scale @ self.directions + self.phases)
         return np.hstack([z * np.sqrt(2 / len(self.phases)), np.ones((len(x), 1))])

@@ -234,6 +234,14 @@ def test_quality_scores_of_unseen_texts(spark):
     assert quality_classifier.accepted(docs, unlabelled).count() == 0
 
 
+def test_documents_stay_where_no_quality_could_be_learnt(spark, tmp_path):
+    docs, labels = labelled(spark)
+    for name, given in (("none", labels.limit(0)), ("others", labels.selectExpr("doc_id + 5000 AS doc_id", "quality")),
+                        ("one_kind", labels.where("quality = 0"))):
+        given.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.good_documents(spark, docs, f"{tmp_path}/{name}").count() == docs.count()
+
+
 def test_learnt_rules_reject_unseen_symbols(spark):
     docs, labels = labelled(spark)
     counts = document_counts(docs)
