@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.money import SUM_TYPE
+from shoplens.operators.keys import dense_rank_by
+from shoplens.session import checkpoint_dir
 from shoplens.sources.tables import ShopTables
 
 CART_FEATURES = ("n_view", "n_search", "n_cart_add", "n_cart_remove", "n_items", "units",
@@ -159,11 +161,23 @@ def fit_recommender(interactions: DataFrame, rank: int = 16, iterations: int = 1
 
 
 def product_recommendations(t: ShopTables, k: int = 10, seed: int = 7) -> DataFrame:
-    """Top ``k`` products per customer by learned affinity, with their scores."""
-    model = fit_recommender(affinities(t), seed=seed)
-    recs = model.recommendForAllUsers(k)
-    return (recs.select("user_id", F.posexplode("recommendations").alias("pos", "r"))
-            .select(F.col("user_id").cast("bigint").alias("user_id"),
-                    (F.col("pos") + 1).alias("rank"),
-                    F.col("r.product_id").cast("bigint").alias("product_id"),
-                    F.col("r.rating").cast("double").alias("score")))
+    """Top ``k`` products per customer by learned affinity, with their scores.
+
+    The model sees dense keys in place of the ids, which may need 64 bits."""
+    interactions = affinities(t)
+    checkpoint_dir(interactions.sparkSession)
+    interactions = interactions.checkpoint()
+    users, products = (
+        dense_rank_by(interactions.select(name).distinct(), [F.col(name)], key)
+        for name, key in (("user_id", "user_key"), ("product_id", "product_key")))
+    keyed = (interactions.join(users, "user_id").join(products, "product_id")
+             .select(F.col("user_key").alias("user_id"), F.col("product_key").alias("product_id"),
+                     "affinity"))
+    recs = fit_recommender(keyed, seed=seed).recommendForAllUsers(k)
+    return (recs.select(F.col("user_id").cast("bigint").alias("user_key"),
+                        F.posexplode("recommendations").alias("pos", "r"))
+            .select("user_key", (F.col("pos") + 1).alias("rank"),
+                    F.col("r.product_id").cast("bigint").alias("product_key"),
+                    F.col("r.rating").cast("double").alias("score"))
+            .join(users, "user_key").join(products, "product_key")
+            .select("user_id", "rank", "product_id", "score"))

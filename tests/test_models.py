@@ -38,3 +38,16 @@ def test_recommendations_recover_held_out_interests(spark):
     chance = test.count() * 20 / n_products
     assert hits > 2 * chance
     assert seen.count() > 0
+
+
+def test_recommendations_for_ids_of_64_bits(spark, monkeypatch):
+    # Made-up customers who like either even or odd products.
+    big = 2**40
+    liked = [(big + u, -big - p, 5.0) for u in range(20) for p in range(20)
+             if p % 2 == u % 2 and (u + p) % 5]
+    monkeypatch.setattr(models, "affinities", lambda t: spark.createDataFrame(
+        liked, "user_id bigint, product_id bigint, affinity double"))
+    found = models.product_recommendations(None, k=5).collect()
+    assert {(r.user_id, r["rank"]) for r in found} == {(big + u, k) for u in range(20)
+                                                       for k in range(1, 6)}
+    assert all((r.user_id - big) % 2 == (-r.product_id - big) % 2 for r in found)
