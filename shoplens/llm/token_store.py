@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,28 +42,37 @@ def train_dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
+def training_pieces(ids: np.ndarray, length: int, count: int = 10) -> list[np.ndarray]:
+    """The ids of a short text as one piece; of a longer one, a piece at a hashed place in each of count equal parts."""
+    if len(ids) <= length * count:
+        return [ids]
+    edges = np.arange(count + 1) * len(ids) // count
+    starts = np.random.default_rng(zlib.crc32(ids)).integers(edges[:-1], edges[1:] - length, endpoint=True)
+    return [ids[a:a + length] for a in starts]
+
+
 def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 1,
                       sample_documents: int = 1000, dictionary_bytes: int = 1 << 16,
-                      block_tokens: int = 1 << 20, level: int = 3) -> None:
+                      block_tokens: int = 1 << 20, level: int = 3, piece_ids: int = 1000) -> None:
     """Encode all documents and write them as a store to path.
 
     The dictionary is trained on about sample_documents documents picked by a hash of doc_id,
-    of each at most its first 10,000 ids.
+    of each on all ids or, if it is long, on ten pieces of piece_ids ids from all over the text.
     """
     spark, file = docs.sparkSession, tokenizer_file(tokenizer)
     width = "<u2" if load(file).get_vocab_size() <= 1 << 16 else "<u4"
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
 
-    def first_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, begins = encode_column(load(file), batch.column("text"), end_id)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[a:min(b, a + 10_000)].astype(width).tobytes() for a, b in zip(begins, begins[1:])],
-                          pa.binary())], names=["ids"])
+                [pa.array([x.astype(width).tobytes() for a, b in zip(begins, begins[1:])
+                           for x in training_pieces(ids[a:b], piece_ids)], pa.binary())], names=["ids"])
 
     share = max(1, int(sample_documents / max(1, docs.count()) * (1 << 30)))
     picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
-    samples = [bytes(r.ids) for r in picked.mapInArrow(first_ids, "ids binary").collect()]
+    samples = [bytes(r.ids) for r in picked.mapInArrow(pieces, "ids binary").collect()]
     shared = train_dictionary(samples, dictionary_bytes)
     mark = hashlib.sha256(shared).hexdigest()
     spark.createDataFrame([(mark, shared, width)], "hash string, dictionary binary, width string") \

@@ -85,6 +85,17 @@ def test_token_store_gives_back_what_was_written(spark, docs, none, rows, tmp_pa
     assert token_store.read_token_store(spark, f"{tmp_path}/empty").count() == 0
 
 
+def test_token_store_learns_from_whole_texts(spark, tmp_path, monkeypatch):
+    """Long texts that begin alike: the dictionary's samples also hold what comes later."""
+    seen, train = [], token_store.train_dictionary
+    monkeypatch.setattr(token_store, "train_dictionary", lambda samples, size: seen.extend(samples) or train(samples, size))
+    texts = [(i, "a " * 15_000 + f"{i} later " * 15_000) for i in range(3)]
+    token_store.write_token_store(spark.createDataFrame(texts, "doc_id bigint, text string"), f"{tmp_path}/long")
+    later = ids_of(" later", 1)[:-1].astype("<u2").tobytes()
+    assert sum(later in s for s in seen) >= 3
+    assert max(map(len, seen)) <= 2 * 10_000
+
+
 def test_mix_comes_near_its_targets(docs, none, rows):
     found = mixing.mix(docs).toPandas()
     sizes = {r[0]: len(WORD.findall(r[1] or "")) for r in rows}
