@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from shoplens.session import checkpoint_dir
 
 # Words are runs of anything but the ASCII white space characters.
 SPACES = r"[\x20\x09-\x0D]+"
+# Bytes of text that Python code works on at once.
+SLICE_BYTES = 1 << 22
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,6 +30,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in batches of about SLICE_BYTES of text: bounds the memory of a task."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+        for rows in np.split(np.arange(len(sizes)), cuts):
+            yield batch.take(pa.array(rows)) if len(cuts) else batch
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of all texts in a row, and where each text's words begin.
 
@@ -57,3 +69,31 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """True for the fixed share of documents that models never learn from."""
     return F.crc32(doc_id.cast("string")) % folds == fold
+
+
+class Marks:
+    """A set of 64-bit hashes in a fixed number of bits: finds every member, and some others by chance.
+
+    At most 2 ** (size - 6) rows go to the driver, and 2 ** (size - 3) bytes to each executor,
+    whatever the number of hashes.
+    """
+
+    def __init__(self, hashes: DataFrame, size: int = 26):
+        place = f"shiftrightunsigned({hashes.columns[0]}, {64 - size})"
+        lanes = hashes.groupBy(F.expr(f"shiftright({place}, 6)").alias("lane")).agg(
+            F.bit_or(F.expr(f"shiftleft(1L, CAST({place} & 63 AS INT))")).alias("bits")).where("lane IS NOT NULL").toArrow()
+        table = np.zeros(1 << size - 6, np.int64)
+        table[lanes["lane"].to_numpy()] = lanes["bits"].to_numpy()
+        self.size, self.table = size, hashes.sparkSession.sparkContext.broadcast(table)
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes.view(np.uint64) >> np.uint64(64 - self.size)
+        return (self.table.value.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)) > 0
+
+    def column(self, hashes: Column) -> Column:
+        """True where a hash is in the set; null counts as 0."""
+        @F.arrow_udf("boolean")
+        def has(x: pa.Array) -> pa.Array:
+            return pa.array(self.has(pc.fill_null(x, 0).to_numpy(zero_copy_only=False)))
+
+        return has(hashes)

@@ -1,8 +1,8 @@
 """Token ids of whole Arrow columns of text, from a tokenizer file.
 
-White space never falls inside a token here, so a text's ids are its words' ids
-in a row. Each distinct word of a batch is therefore encoded once and its ids are
-copied to every place where the word stands.
+No token spans two words, so a text's ids are its words' ids in a row. Each distinct
+word of a batch is therefore encoded once and its ids are copied to every place where
+the word stands.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 SLICE_WORDS, LINE_WORDS = 40_000, 400
 
 
-def tokenizer_file(path: str | None = None) -> str:
-    """The given file, or the word-level BPE file in the folder TOKENIZER_DIR."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The given file, or the one of this name in the folder TOKENIZER_DIR."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 @lru_cache(maxsize=2)
@@ -62,6 +62,12 @@ def encode_column(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray,
     n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = split.flatten().dictionary_encode()
     ids, counts = encode_words(tokenizer, coded.dictionary.to_pylist())
+    return joined_ids(ids, counts, coded.indices.to_numpy(zero_copy_only=False), n_words, end_id)
+
+
+def joined_ids(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray, n_words: np.ndarray,
+               end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts that consist of words known by code, with counts[code] ids each."""
     firsts = np.cumsum(counts) - counts
     # One further "word" closes each text: the end id, put behind the ids of all words.
     ids = np.append(ids, np.uint32(end_id))
@@ -69,8 +75,43 @@ def encode_column(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray,
     at = np.ones(int((n_words + 1).sum()), bool)
     at[closes] = False
     code = np.full(len(at), len(counts), np.int64)
-    code[at] = coded.indices.to_numpy(zero_copy_only=False)
+    code[at] = codes
     firsts, counts = np.append(firsts, len(ids) - 1), np.append(counts, 1)
     sizes = counts[code]
     begins = np.concatenate([[0], np.cumsum(sizes)[closes]]).astype(np.int64)
     return ids[ranges(firsts[code], sizes)], begins
+
+
+def spaced_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut before white space that follows a character of another kind, and each text's number of parts.
+
+    A byte-level tokenizer never joins such a character and what comes after it into one token,
+    so a text's ids are those of its parts in a row. Where white space outside ASCII may stand
+    before the cut, there is none.
+    """
+    texts = pa.concat_arrays([pc.fill_null(texts, "").cast(pa.large_string())])
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[:ends[-1]]
+    space = (raw == 0x20) | (raw >= 0x09) & (raw <= 0x0D)
+    # Before the white space: a visible ASCII character, or one of two bytes that is no space.
+    plain = (raw > 0x20) & (raw < 0x7F)
+    plain[1:] |= (raw[1:] >= 0x80) & (raw[:-1] > 0xC2) & (raw[:-1] < 0xE0)
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[1:-1] = space[1:] & plain[:-1]
+    cut[ends] = True
+    at = np.flatnonzero(cut)
+    parts = pa.Array.from_buffers(pa.large_string(), max(0, len(at) - 1), [None, pa.py_buffer(at.astype(np.int64)), data])
+    return parts, np.diff(np.searchsorted(at, ends))
+
+
+def encode_spaced(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """As encode_column, for a byte-level tokenizer: white space belongs to its tokens."""
+    parts, n_parts = spaced_parts(texts)
+    coded = parts.dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    found = [x.ids for at in range(0, len(distinct), SLICE_WORDS)
+             for x in tokenizer.encode_batch(distinct[at:at + SLICE_WORDS], add_special_tokens=False)]
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    ids = np.fromiter((i for x in found for i in x), np.uint32, int(counts.sum()))
+    return joined_ids(ids, counts, coded.indices.to_numpy(zero_copy_only=False), n_parts, end_id)
