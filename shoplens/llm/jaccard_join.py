@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.substring_dedup import mixed
-from shoplens.llm.text import documents, saved, word_hashes
+from shoplens.llm.text import documents, saved, sliced, slices, word_hashes
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """The distinct shingles of a text's words as ascending hashes."""
@@ -106,7 +106,7 @@ def sketch_distance(a: Column, b: Column) -> Column:
 def sets_of(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, node (a hash of the text's set), n_shingles, bit sketch and the set itself, for each row."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             values, at = word_hashes(pc.ascii_lower(batch.column("text")))
             own = [shingles(values[a:b], size) for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -124,8 +124,11 @@ def with_node(docs: DataFrame, size: int = 5) -> DataFrame:
     """docs with the hash of each text's set as column node."""
     @F.arrow_udf("bigint")
     def node(text: pa.Array) -> pa.Array:
-        values, at = word_hashes(pc.ascii_lower(text))
-        return pa.array([set_hash(shingles(values[a:b], size)) for a, b in zip(at, at[1:])], pa.int64())
+        nodes = []
+        for rows in slices(text):
+            values, at = word_hashes(pc.ascii_lower(text.take(pa.array(rows))))
+            nodes += [set_hash(shingles(values[a:b], size)) for a, b in zip(at, at[1:])]
+        return pa.array(nodes, pa.int64())
 
     return docs.withColumn("node", node("text"))
 
@@ -134,7 +137,7 @@ def node_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, key) for the rarest lanes of each set, as far as other sets have them too."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0}
-        for batch in batches:
+        for batch in sliced(batches):
             values, at = word_hashes(pc.ascii_lower(batch.column("text")))
             nodes, keys, spare = [], [], []
             for a, b in zip(at, at[1:]):

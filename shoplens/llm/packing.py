@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import documents
+from shoplens.llm.text import documents, sliced
 from shoplens.llm.tokenize import encode_column, load, tokenizer_file
 
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in sliced(batches):
             ids, begins = encode_column(load(path), batch.column("text"), end_id)
             doc_ids, sizes = batch.column("doc_id"), np.diff(begins)
             group = (begins[1:] - 1) // group_tokens

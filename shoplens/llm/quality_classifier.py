@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.statistics import document_counts, features, with_counts
+from shoplens.llm.statistics import document_counts, features, text_features
 from shoplens.llm.text import documents, held_out, saved
 
 ACCEPTED_FROM = 0.7
@@ -132,8 +133,15 @@ def quality_score(model: QualityModel) -> Column:
 
 
 def accepted(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of docs whose text scores at least ACCEPTED_FROM."""
-    return with_counts(docs).where(quality_score(model) >= ACCEPTED_FROM).select("row.*")
+    """The rows of docs whose text scores at least ACCEPTED_FROM.
+
+    Python gets the texts alone and gives back one flag for each.
+    """
+    @F.arrow_udf("boolean")
+    def good(text: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_features(text)) >= ACCEPTED_FROM)
+
+    return docs.where(good("text"))
 
 
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

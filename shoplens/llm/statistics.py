@@ -1,11 +1,12 @@
 """Counts that describe a text: words, symbols, repeated lines and repeated passages.
 
-Everything is counted over whole texts, one Arrow batch at a time. A null text counts as empty.
+Everything is counted over whole texts, a few megabytes of them at a time. A null text counts as empty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shoplens.llm.text import slices
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
           "n_distinct_words", "n_capitals", "n_digits", "n_marks", "n_bars")
 # Characters of single bytes that are counted, by the name of their count.
@@ -38,6 +41,12 @@ def repeats(words: np.ndarray, window: int = 3) -> tuple[int, int]:
 
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     """Each of COUNTS for each text."""
+    parts = [slice_counts(texts.take(pa.array(rows))) for rows in slices(texts)]
+    return {name: np.concatenate([part[name] for part in parts]) for name in COUNTS}
+
+
+def slice_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """text_counts for texts that are worked on at once."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     n = len(texts)
     out = {name: np.zeros(n, np.int64) for name in COUNTS}
@@ -90,12 +99,17 @@ def document_counts(docs: DataFrame) -> DataFrame:
     return with_counts(docs.select(F.col("doc_id").cast("bigint"), "text")).select("row.doc_id", *COUNTS)
 
 
-def features() -> dict[str, Column]:
-    """Shares made from the counts, which do not depend on a text's length, and the length itself."""
-    per = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
+def features(count: Callable[[str], Any] = F.col, log1p: Callable[[Any], Any] = F.log1p,
+             greatest: Callable[[Any, Any], Any] = lambda a, b: F.greatest(a, F.lit(b)),
+             least: Callable[[Any, Any], Any] = lambda a, b: F.least(a, F.lit(b))) -> dict[str, Column]:
+    """Shares made from the counts, which do not depend on a text's length, and the length itself.
+
+    Columns for a table with the counts, unless other functions are given.
+    """
+    per = lambda part, whole: count(part) / greatest(count(whole), 1)
     return {
-        "log_words": F.log1p("n_words"),
-        "word_length": F.least(per("word_chars", "n_words"), F.lit(100.0)),
+        "log_words": log1p(count("n_words")),
+        "word_length": least(per("word_chars", "n_words"), 100.0),
         "symbol_share": per("n_symbols", "word_chars"),
         "bar_share": per("n_bars", "n_words"),
         "capital_share": per("n_capitals", "word_chars"),
@@ -105,3 +119,9 @@ def features() -> dict[str, Column]:
         "repeat_share": per("n_repeat_words", "n_words"),
         "distinct_share": per("n_distinct_words", "n_words"),
     }
+
+
+def text_features(texts: pa.Array) -> np.ndarray:
+    """The features of each text, one row each, for use within Python code."""
+    found = features(text_counts(texts).__getitem__, np.log1p, np.maximum, np.minimum)
+    return np.column_stack(list(found.values()))

@@ -30,13 +30,17 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, in batches of about SLICE_BYTES of text: bounds the memory of a task."""
+def slices(texts: pa.Array) -> list[np.ndarray]:
+    """The rows of a column of texts in groups of about SLICE_BYTES."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1)
+
+
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in batches of about SLICE_BYTES of text: bounds the memory of a task."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
-        for rows in np.split(np.arange(len(sizes)), cuts):
-            yield batch.take(pa.array(rows)) if len(cuts) else batch
+        parts = slices(batch.column("text"))
+        yield from (batch.take(pa.array(rows)) for rows in parts) if len(parts) > 1 else [batch]
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
