@@ -120,8 +120,8 @@ def sets_of(docs: DataFrame, size: int) -> DataFrame:
         found, "doc_id bigint, node bigint, n_shingles bigint, sketch array<bigint>, members binary")
 
 
-def with_node(docs: DataFrame, size: int = 5) -> DataFrame:
-    """docs with the hash of each text's set as column node."""
+def set_node(text: Column, size: int = 5) -> Column:
+    """The hash of each text's set."""
     @F.arrow_udf("bigint")
     def node(text: pa.Array) -> pa.Array:
         nodes = []
@@ -130,7 +130,7 @@ def with_node(docs: DataFrame, size: int = 5) -> DataFrame:
             nodes += [set_hash(shingles(values[a:b], size)) for a, b in zip(at, at[1:])]
         return pa.array(nodes, pa.int64())
 
-    return docs.withColumn("node", node("text"))
+    return node(text)
 
 
 def node_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -241,6 +241,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.coalesce("lowest.node", "node").alias("first_node"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The document with the smallest doc_id of each group of near duplicates.
+
+    Rows that share a doc_id are judged by their own texts: each stays unless it is a near copy of
+    another row that stays. Rows without a doc_id or without words all stay.
+    """
+    groups = saved(near_duplicates(docs), "groups")
+    is_first = F.expr("component_id = doc_id AND node = first_node")
+    others = groups.where(~is_first).select("doc_id").distinct()
+    shared = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = rows.join(others.unionByName(shared), "doc_id", "left_anti")
+    several = rows.join(shared, "doc_id", "left_semi").withColumn("node", set_node(F.col("row.text")))
+    firsts = several.where("node <> 0").join(
+        groups.where(is_first).select("doc_id", "node"), ["doc_id", "node"], "left_semi")
+    one = firsts.groupBy("doc_id", "node").agg(F.min_by("row", "row.text").alias("row"))
+    return single.select("row.*").unionByName(one.select("row.*")).unionByName(several.where("node = 0").select("row.*"))
+
+
 def joined_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
     return near_duplicates(documents(spark, sf_dir), shingle_words=4, percent=85).select(

@@ -131,10 +131,17 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
     plan = saved(plan.alias("p").join(last.alias("l"), F.expr("p.source <=> l.source AND p.size = l.size"), "left")
                  .select("p.source", "p.size", "source_size", "target", "base", "last"), "cuts").alias("p")
 
-    return docs.withColumns({"size": size, "order": order}).alias("d").join(
+    return docs.select(F.struct("*").alias("row"), "source", size.alias("size"), order.alias("order")).alias("d").join(
         plan, F.expr("d.source <=> p.source AND d.size = p.size")).select(
-        *(F.col(f"d.`{c}`") for c in docs.columns), "d.size", "source_size", "target",
-        (F.col("base") + F.coalesce((F.col("d.order") <= F.col("last")).cast("int"), F.lit(0))).alias("repeats"))
+        "d.row", "d.size", "source_size", "target",
+        (F.col("base") + F.coalesce((F.col("d.order") <= F.col("last")).cast("int"), F.lit(0))).alias("repeats")).select(
+        "row.*", "size", "source_size", "target", "repeats")
+
+
+def mixed_rows(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """Each row of docs as often as the mix takes it."""
+    return mix(docs.select("doc_id", "source", "text", F.struct("*").alias("row")), seed).select(
+        "row", F.explode(F.expr("array_repeat(0, repeats)"))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,12 +6,16 @@ windows with one anchor form a stretch, stored as (anchor, hash of all its words
 
 Join: stretches with equal anchor and words are matched as a whole: all but the earliest
 document's are repeats. Only where one anchor stands in different surroundings, and in more than
-one document, are the windows of the earliest stretch of each surrounding compared one by one.
+one document, is the earliest stretch of each surrounding looked at more closely.
 
-Extend: overlapping and adjacent matches are merged into maximal repeats, which are cut out.
+Extend: a window reaches at least half of its other words beyond its anchor to the left or to the
+right. So the anchor is first extended by that many words both ways, and stretches in which
+neither extension stands in another document are dropped. The windows of the others are compared
+one by one. Overlapping and adjacent matches are merged into maximal repeats, which are cut out.
 
 Everything is counted per anchor before it is joined, pairs of documents are never formed, and a
 passage in any number of documents costs one row in each. Two 64-bit hashes identify a window.
+Only texts that need it are shuffled: which ones, a table of marked hashes of fixed size tells.
 
 Defined results: a null or empty text has no words, and its cleaned text is empty; texts shorter
 than the window never change; repeats inside one document stay; rows that share a doc_id are
@@ -29,10 +33,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import documents, saved, word_hashes, words
+from shoplens.llm.text import Marks, documents, saved, sliced, word_hashes, words
 
 SEED = 10
-STRETCHES = "doc_id bigint, text_hash bigint, anchor bigint, content bigint, start int, n int"
+STRETCHES = "doc_id bigint, text_hash bigint, anchor bigint, content bigint, start int, n int, sides array<int>"
 WINDOWS = "doc_id bigint, text_hash bigint, anchor bigint, content bigint, start int"
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -62,24 +66,35 @@ class RunHashes:
         return mixed((self.sums[starts + length] - self.sums[starts]) * self.undo[starts] + np.uint64(1))
 
 
-def anchors(runs: RunHashes, n_words: int, window: int) -> np.ndarray:
-    """The smallest seed hash inside each window of the text."""
-    low = runs.of(np.arange(n_words - SEED + 1), SEED)
+def anchors(runs: RunHashes, n_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest seed hash inside each window of the text, and where it first stands there."""
+    low, at = runs.of(np.arange(n_words - SEED + 1), SEED), np.arange(n_words - SEED + 1)
     left, width = window - SEED + 1, 1
     while width < left:
         step = min(width, left - width)
-        low = np.minimum(low[:-step], low[step:])
+        later = low[step:] < low[:-step]
+        low, at = np.where(later, low[step:], low[:-step]), np.where(later, at[step:], at[:-step])
         width += step
-    return low
+    return low, at
 
 
 def stretches(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Anchor, hash of the words, first window and number of windows of each stretch."""
+    """Anchor, hash of the words, first window and number of windows of each stretch, and its extended anchors.
+
+    The last two arrays hold, for each place of an anchor, the number of its stretch and the
+    hashes of the anchor extended to the left and to the right.
+    """
     runs = RunHashes(hashes)
-    low = anchors(runs, len(hashes), window)
+    low, at = anchors(runs, len(hashes), window)
     starts = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
     n = np.diff(np.append(starts, len(low)))
-    return low[starts], runs.of(starts, n + window - 1) + n.astype(np.uint64), starts, n
+    places = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
+    at, beyond = at[places], (window - SEED) // 2
+    before = np.maximum(at - beyond, 0)
+    sides = np.stack([runs.of(before, at + SEED - before),
+                      runs.of(at, np.minimum(SEED + beyond, len(hashes) - at))], axis=1)
+    return (low[starts], runs.of(starts, n + window - 1) + n.astype(np.uint64), starts, n,
+            np.searchsorted(starts, places, "right") - 1, (sides >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
@@ -89,33 +104,42 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         .where(F.col("doc_id").isNotNull() & (F.length("text") >= 2 * window - 1))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             hashes, at = word_hashes(batch.column("text"))
             rows = np.flatnonzero(np.diff(at) >= window)
             parts = [stretches(hashes[at[i]:at[i + 1]], window) for i in rows]
             if parts:
                 row = pa.array(np.repeat(rows, [len(p[0]) for p in parts]))
-                anchor, content, start, n = (np.concatenate(x) for x in zip(*parts))
+                anchor, content, start, n = (np.concatenate([p[i] for p in parts]) for i in range(4))
+                n_sides = np.concatenate([np.bincount(p[4], minlength=len(p[0])) for p in parts]) * 2
+                sides = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_sides)).astype(np.int32)),
+                                                 pa.array(np.concatenate([p[5].ravel() for p in parts])))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(row), batch.column("text_hash").take(row),
                      pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
-                     pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
-                    names=["doc_id", "text_hash", "anchor", "content", "start", "n"])
+                     pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), sides],
+                    names=["doc_id", "text_hash", "anchor", "content", "start", "n", "sides"])
 
     seeds = saved(texts.mapInArrow(found, STRETCHES), "stretches")
     one = ["anchor", "content"]
     first = saved(seeds.groupBy(*one).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "first")
-    whole = seeds.join(first.where("first < last"), one).where("doc_id > first").select(
+    # Anchors whose surroundings differ between documents.
+    surrounded = first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("first").alias("a"), F.max("first").alias("b")) \
+        .where("kinds > 1 AND a < b").select("anchor", F.lit(True).alias("open"))
+    matched = saved(seeds.join(first.join(surrounded, "anchor", "left").where("first < last OR open"), one).where(
+        "doc_id > first OR open AND doc_id = first"), "matched")
+    whole = matched.where("doc_id > first").select(
         "doc_id", "text_hash", "start", (F.col("start") + F.col("n") + window - 1).alias("end"))
 
-    # Anchors whose surroundings differ between documents: compare the windows of each surrounding's first stretch.
-    mixed_anchors = first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("first").alias("a"),
-                                                F.max("first").alias("b")).where("kinds > 1 AND a < b")
-    open_stretches = seeds.join(first, one).where("doc_id = first").join(mixed_anchors, "anchor").groupBy(
-        "doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("open"))
+    # The earliest stretch of each surrounding, if an extended anchor in it also stands in another document.
+    stretch = ["doc_id", "text_hash", "anchor", "start", "n"]
+    sides = matched.where("open AND doc_id = first").select(*stretch, F.explode("sides").alias("side"))
+    shared = sides.groupBy("anchor", "side").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    open_stretches = saved(sides.join(shared, ["anchor", "side"], "left_semi").select(*stretch).distinct().groupBy(
+        "doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("open")), "open")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             hashes, at = word_hashes(batch.column("text"))
             (anchor, start, n), own = lists_of_structs(batch, "open")
             starts = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -131,7 +155,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                      pa.array(starts.astype(np.int32))],
                     names=["doc_id", "text_hash", "anchor", "content", "start"])
 
-    single = saved(texts.join(open_stretches, ["doc_id", "text_hash"]).select(
+    marked = Marks(open_stretches.select("text_hash")).column(F.col("text_hash"))
+    single = saved(texts.where(marked).join(open_stretches, ["doc_id", "text_hash"]).select(
         "doc_id", "text_hash", "text", "open").mapInArrow(compared, WINDOWS), "windows")
     earliest = single.groupBy(*one).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     parts = single.join(earliest.where("first < last"), one).where("doc_id > first").select(
@@ -167,15 +192,25 @@ def without_repeats(own: Column, repeats: Column) -> Column:
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """docs with n_words, n_removed, repeats (spans of words) and kept_text."""
-    docs = docs.drop("n_words", "n_removed", "repeats", "kept_text")
-    spans = kept_spans(repeated_spans(docs, window)).withColumnsRenamed(
-        {"doc_id": "span_doc", "text_hash": "span_text"})
-    own = F.col("own_words")
-    return docs.join(spans, (F.col("doc_id") == F.col("span_doc")) & (F.xxhash64("text") == F.col("span_text")),
-                     "left").withColumn("own_words", words(F.col("text"))).select(
-        *(F.col(f"`{c}`") for c in docs.columns), F.size(own).cast("bigint").alias("n_words"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("n_removed"), "repeats",
-        without_repeats(own, F.col("repeats")).alias("kept_text"))
+    spans = saved(kept_spans(repeated_spans(docs, window)), "repeats")
+    rows = docs.drop("n_words", "n_removed", "repeats", "kept_text").select(F.struct("*").alias("row"))
+    text_hash = F.xxhash64("row.text")
+    marked = Marks(spans.select("text_hash")).column(text_hash)
+    cut = rows.where(marked).join(spans, (F.col("row.doc_id") == F.col("doc_id")) & (text_hash == F.col("text_hash")), "left")
+    whole = rows.where(~marked).select("row", *(F.lit(None).cast(spans.schema[c].dataType).alias(c) for c in ("removed", "repeats")))
+    own = words(F.col("row.text"))
+    return cut.select("row", "removed", "repeats").unionByName(whole).select(
+        "row", F.size(own).cast("bigint").alias("n_words"), F.coalesce("removed", F.lit(0)).cast("bigint").alias("n_removed"),
+        "repeats", without_repeats(own, F.col("repeats")).alias("kept_text")).select(
+        "row.*", "n_words", "n_removed", "repeats", "kept_text")
+
+
+def without_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """docs with the texts that remove_repeats leaves, and n_chars counted anew."""
+    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), window)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return cleaned.select(F.struct(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns)).alias("row")).select("row.*")
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

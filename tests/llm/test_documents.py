@@ -163,10 +163,25 @@ def test_one_of_each_group_judges_rows_that_share_a_doc_id(spark):
     a, b, c, d = (invented(rng, 60) for _ in range(4))
     table = [(1, a), (2, a + " end"), (2, b), (3, c), (3, d), (4, c), (5, b), (6, d), (6, d), (7, None), (7, ""), (None, a)]
     docs = spark.createDataFrame(table, "doc_id bigint, text string")
-    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    kept = [tuple(r) for r in jaccard_join.one_of_each_group(docs).collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (3, d), (7, None), (7, ""), (None, a)], key=str)
 
 
+def test_operators_and_stages_keep_all_columns(spark, rows, tmp_path):
+    """Columns of any name come back as they were, also those that the steps use themselves."""
+    names = ["base", "last", "order", "removed", "span_doc", "own_words", "node", "size", "copy", "row", "open", "part", "repeat"]
+    table = [(*r[:5], *(f"{n}-{r[0]}" for n in names)) for r in rows]
+    docs = spark.createDataFrame(table, ", ".join([SCHEMA.split(", size")[0], *(f"{n} string" for n in names)]))
+    labelled(spark)[1].write.parquet(f"{tmp_path}/labels.parquet")
+    results = [mixing.mix(docs.drop("size")), substring_dedup.remove_repeats(docs)]
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        results.append(stage(spark, docs, str(tmp_path)))
+        assert results[-1].columns == docs.columns, name
+    for found in results:
+        found = found.collect()
+        assert found and all(r[n] == f"{n}-{r.doc_id}" for r in found for n in names if n != "size" or "target" not in r)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30] + [(7, 7)], "a bigint, b bigint")
     assert {r.node: r.component for r in connected_components(edges).collect()} == {
