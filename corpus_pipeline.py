@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.jaccard_join import near_duplicates, with_node
-from shoplens.llm.mixing import mix
+from shoplens.llm.jaccard_join import one_of_each_group
+from shoplens.llm.mixing import mixed_rows
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality_classifier import accepted, fit_quality_model
 from shoplens.llm.statistics import document_counts
-from shoplens.llm.substring_dedup import remove_repeats
+from shoplens.llm.substring_dedup import without_passages
 from shoplens.llm.text import documents, held_out, saved
 
 
@@ -30,33 +30,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return accepted(docs, model) if model.learnt else docs
 
 
-def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates.
-
-    Rows that share a doc_id are judged by their own texts: each stays unless it is a near copy of
-    another row that stays. Rows without a doc_id or without words all stay.
-    """
-    groups = saved(near_duplicates(docs), "groups")
-    is_first = F.expr("component_id = doc_id AND node = first_node")
-    others = groups.where(~is_first).select("doc_id").distinct()
-    shared = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(others.unionByName(shared), "doc_id", "left_anti")
-    rows = with_node(docs.join(shared, "doc_id", "left_semi"))
-    firsts = rows.where("node <> 0").join(groups.where(is_first).select("doc_id", "node"), ["doc_id", "node"], "left_semi")
-    one = firsts.groupBy("doc_id", "node").agg(F.min_by(F.struct(*docs.columns), "text").alias("row")).select("row.*")
-    return single.unionByName(one).unionByName(rows.where("node = 0").select(docs.columns))
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group that shares 80% of its five-word shingles."""
+    return one_of_each_group(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that an earlier document has."""
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return remove_repeats(docs).withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return without_passages(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    return mix(docs).withColumn("copy", F.explode(F.expr("array_repeat(0, repeats)"))).select(docs.columns)
+    return mixed_rows(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +52,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 STAGES = [
     ("quality", good_documents),
-    ("near_duplicates", one_of_each_group),
+    ("near_duplicates", without_near_copies),
     ("repeated_passages", without_repeated_passages),
     ("mixture", mixed_sources),
     ("packing", packed_sequences),
