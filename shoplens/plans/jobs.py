@@ -11,8 +11,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (activity, catalog, checkout, graph, insights, lifecycle,
-                                models, orders, quality, stock)
+from shoplens.operators import (activity, attribution, catalog, checkout, finance, graph, insights,
+                                lifecycle, models, orders, quality, search, stock)
 from shoplens.session import ensure_utc
 from shoplens.sources.tables import ShopTables
 from shoplens.sources.tables import typed_table_load as _typed_table_load
@@ -114,6 +114,9 @@ approx_daily_active_users = _job(insights.approx_daily_active_users)
 order_total_quantiles = _job(insights.order_total_quantiles)
 co_purchase_components = _job(insights.co_purchase_components)
 product_rank = _job(insights.product_rank)
+search_coverage = _job(search.search_coverage)
+cart_add_attribution = _job(attribution.cart_add_attribution)
+sales_report = _job(finance.sales_report)
 
 # --- learned models -------------------------------------------------------------------
 cart_conversion_model = _job(models.cart_conversion_model)

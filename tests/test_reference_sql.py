@@ -8,7 +8,7 @@ import os
 import pytest
 
 from shoplens.reference import reference_sql, reference_sql_names
-from shoplens.plans import jobs, pipelines
+from shoplens.plans import accounts, jobs, pipelines, reports
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -21,6 +21,6 @@ if os.environ.get("SHOPLENS_FULL_TESTS"):
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_query_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_dir(), folder)
-    job = getattr(jobs, name, None) or getattr(pipelines, name)
+    job = next(getattr(m, name) for m in (jobs, pipelines, reports, accounts) if hasattr(m, name))
     df = job(spark, root)
     assert_same_rows(df, root, reference_sql(name))
