@@ -33,6 +33,8 @@ from shoplens.llm.substring_dedup import mixed
 from shoplens.llm.text import Marks, documents, saved, sliced
 
 LONGEST = 4
+# Bytes of text that are counted together.
+TOGETHER = 1 << 21
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 # Ends of pieces. The first one also stands for them among the words: none contains it.
 ENDS, END = r"[.,;:!?\n-\r]", "."
@@ -69,49 +71,56 @@ def languages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
 
 
+def count_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """key and n: how often each word and each pair of words stands in the texts."""
+    _, hashes, codes, row = piece_words(batch)
+    names, lang = languages(batch)
+    words, pairs = keys(hashes, codes, hash_array(np.array(names.to_pylist(), object), categorize=False)[lang[row]])
+    word = codes > 0
+    key, n = np.unique(np.concatenate([words[word], pairs[word[:-1] & word[1:]]]), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+
 def frequent_keys(docs: DataFrame, least: int) -> DataFrame:
     """Hashes of the words and pairs of words that occur at least so often in a language."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            _, hashes, codes, row = piece_words(batch)
-            names, lang = languages(batch)
-            words, pairs = keys(hashes, codes, hash_array(np.array(names.to_pylist(), object), categorize=False)[lang[row]])
-            word = codes > 0
-            key, n = np.unique(np.concatenate([words[word], pairs[word[:-1] & word[1:]]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+        return map(count_keys, sliced(batches, TOGETHER))
 
     return docs.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(
         F.col("n") >= least).select("key")
 
 
+def count_windows(batch: pa.RecordBatch, frequent: Marks) -> pa.RecordBatch:
+    """lang, w1 to w4 and n: how often each longest window stands in the texts, as far as its words and pairs are marked."""
+    distinct, hashes, codes, row = piece_words(batch)
+    names, lang = languages(batch)
+    words, pairs = keys(hashes, codes, hash_array(np.array(names.to_pylist(), object), categorize=False)[lang[row]])
+    word = codes > 0
+    known = word & frequent.has(words)
+    joined = np.append(known[:-1] & known[1:] & frequent.has(pairs), False)
+    # Each word's followers as further columns: the row of words moved up by one, two and three places.
+    window, open_ = [np.where(known, codes, 0)], known
+    for i in range(1, LONGEST):
+        open_ = open_ & np.append(joined[i - 1:], np.zeros(i - 1, bool))
+        window.append(np.where(open_, np.append(codes[i:], np.zeros(i, codes.dtype)), 0))
+    window = np.stack([lang[row], *window])[:, word]
+    # Two numbers name a window: one for its language and first two words, one for the others.
+    start = (window[0].astype(np.int64) * len(distinct) + window[1]) * len(distinct) + window[2]
+    rest = window[3].astype(np.int64) * len(distinct) + window[4]
+    order = np.lexsort((rest, start))
+    start, rest = start[order], rest[order]
+    first = np.flatnonzero(np.append(True, (start[1:] != start[:-1]) | (rest[1:] != rest[:-1]))[:len(start)])
+    text = pa.array(np.where(distinct == END, "", distinct), pa.string())
+    window = window[:, order[first]]
+    return pa.RecordBatch.from_arrays(
+        [names.take(pa.array(window[0])), *(text.take(pa.array(w)) for w in window[1:]),
+         pa.array(np.diff(np.append(first, len(start))))], names=["lang", *WORDS, "n"])
+
+
 def longest_windows(docs: DataFrame, frequent: Marks) -> DataFrame:
-    """lang, w1 to w4 and n: how often each longest window occurs, as far as its words and pairs are marked."""
+    """count_windows over all documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            distinct, hashes, codes, row = piece_words(batch)
-            names, lang = languages(batch)
-            words, pairs = keys(hashes, codes, hash_array(np.array(names.to_pylist(), object), categorize=False)[lang[row]])
-            word = codes > 0
-            known = word & frequent.has(words)
-            joined = np.append(known[:-1] & known[1:] & frequent.has(pairs), False)
-            # Each word's followers as further columns: the row of words moved up by one, two and three places.
-            window, open_ = [np.where(known, codes, 0)], known
-            for i in range(1, LONGEST):
-                open_ = open_ & np.append(joined[i - 1:], np.zeros(i - 1, bool))
-                window.append(np.where(open_, np.append(codes[i:], np.zeros(i, codes.dtype)), 0))
-            window = np.stack([lang[row], *window])[:, word]
-            if not window.shape[1]:
-                continue
-            # Two numbers name a window: one for its language and first two words, one for the others.
-            start = (window[0] * len(distinct) + window[1]) * len(distinct) + window[2]
-            rest = window[3] * len(distinct) + window[4]
-            order = np.lexsort((rest, start))
-            window, start, rest = window[:, order], start[order], rest[order]
-            first = np.flatnonzero(np.append(True, (start[1:] != start[:-1]) | (rest[1:] != rest[:-1])))
-            text = pa.array(np.where(distinct == END, "", distinct), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(window[0, first])), *(text.take(pa.array(w[first])) for w in window[1:]),
-                 pa.array(np.diff(np.append(first, window.shape[1])))], names=["lang", *WORDS, "n"])
+        return (count_windows(batch, frequent) for batch in sliced(batches, TOGETHER))
 
     return docs.mapInArrow(counted, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n bigint").groupBy(
         "lang", *WORDS).agg(F.sum("n").alias("n"))

@@ -30,16 +30,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def slices(texts: pa.Array) -> list[np.ndarray]:
-    """The rows of a column of texts in groups of about SLICE_BYTES."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[np.ndarray]:
+    """The rows of a column of texts in groups of about size bytes."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1)
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1)
 
 
-def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in batches of about SLICE_BYTES of text: bounds the memory of a task."""
+def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in batches of about size bytes of text: bounds the memory of a task."""
     for batch in batches:
-        parts = slices(batch.column("text"))
+        parts = slices(batch.column("text"), size)
         yield from (batch.take(pa.array(rows)) for rows in parts) if len(parts) > 1 else [batch]
 
 
