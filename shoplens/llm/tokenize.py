@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct words handed to the tokenizer at once, and words in one string of them.
-SLICE_WORDS, LINE_WORDS = 40_000, 400
+# Words in one string for the tokenizer, and strings handed to it at once.
+LINE_WORDS, SLICE_LINES = 400, 100
 
 
 def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -38,21 +38,27 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words in a row, and the number of ids of each word."""
+def encode_lines(tokenizer, lines: list[list[str]], between: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words of all lines in a row, and the number of ids of each word.
+
+    The words of a line are encoded as one string, with between among them.
+    """
     ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-    for at in range(0, len(words), SLICE_WORDS):
-        part = words[at:at + SLICE_WORDS]
-        lines = [part[i:i + LINE_WORDS] for i in range(0, len(part), LINE_WORDS)]
-        encoded = tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)
-        for line, found in zip(lines, encoded):
-            ends = np.cumsum([len(w) + 1 for w in line])
+    for at in range(0, len(lines), SLICE_LINES):
+        part = lines[at:at + SLICE_LINES]
+        for line, found in zip(part, tokenizer.encode_batch([between.join(x) for x in part], add_special_tokens=False)):
+            ends = np.cumsum([len(w) + len(between) for w in line])
             begins = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
             ids.append(np.array(found.ids, np.uint32))
             counts.append(np.bincount(np.searchsorted(ends, begins, "right"), minlength=len(line)))
     return np.concatenate(ids), np.concatenate(counts)
 
 
+def in_lines(words: list[str]) -> list[list[str]]:
+    """The words in lines of LINE_WORDS."""
+    return [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+
+
 def encode_column(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each text's followed by end_id, and where each text begins.
 
@@ -61,7 +67,7 @@ def encode_column(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray,
     split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = split.flatten().dictionary_encode()
-    ids, counts = encode_words(tokenizer, coded.dictionary.to_pylist())
+    ids, counts = encode_lines(tokenizer, in_lines(coded.dictionary.to_pylist()), " ")
     return joined_ids(ids, counts, coded.indices.to_numpy(zero_copy_only=False), n_words, end_id)
 
 
@@ -110,8 +116,13 @@ def encode_spaced(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray,
     parts, n_parts = spaced_parts(texts)
     coded = parts.dictionary_encode()
     distinct = coded.dictionary.to_pylist()
-    found = [x.ids for at in range(0, len(distinct), SLICE_WORDS)
-             for x in tokenizer.encode_batch(distinct[at:at + SLICE_WORDS], add_special_tokens=False)]
-    counts = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter((i for x in found for i in x), np.uint32, int(counts.sum()))
-    return joined_ids(ids, counts, coded.indices.to_numpy(zero_copy_only=False), n_parts, end_id)
+    # Parts that begin and end as at a cut are encoded in lines, the others (at ends of texts) one by one.
+    cut = np.fromiter((p[0] in " \t\n\v\f\r" and ("!" <= p[-1] <= "~" or "\xc0" <= p[-1] <= "\u07ff") for p in distinct),
+                      bool, len(distinct))
+    order = np.argsort(~cut, kind="stable")
+    distinct = [distinct[i] for i in order]
+    n = int(cut.sum())
+    ids, counts = encode_lines(tokenizer, in_lines(distinct[:n]) + [[p] for p in distinct[n:]], "")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return joined_ids(ids, counts, place[coded.indices.to_numpy(zero_copy_only=False)], n_parts, end_id)
