@@ -5,10 +5,11 @@ text, padded at the piece's end. Only these longest windows are counted; ROLLUP
 over ever shorter prefixes, which gives the frequency of every phrase of one to four words, and
 of all words together, without counting each length by itself.
 
-A phrase cannot be frequent if one of its words or word pairs is rare. A first pass counts the
-hashes of words and pairs, and marks the frequent ones in a table of fixed size. Windows end
-before a word that is not marked, or that makes no marked pair with the one before, and most of
-them thus become equal. A mark set by chance costs a few more windows, never a wrong count.
+A phrase cannot be frequent if a part of it is rare. Two first passes count the hashes of words
+and pairs, then those of triples of marked pairs, and mark the frequent ones in tables of fixed
+size. Windows end before a word that is not marked, or that makes no marked pair or triple with
+those before, and most of them thus become equal. A mark set by chance costs a few more windows,
+never a wrong count.
 
 A phrase's score compares its frequency with those of its two parts, at the cut where they bind
 least. Phrases that stand mostly inside a longer frequent phrase are dropped.
@@ -20,7 +21,7 @@ gives no rows; further columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -59,51 +60,59 @@ def piece_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return distinct, hash_array(distinct, categorize=False), swap[codes[real]], row[real]
 
 
-def keys(hashes: np.ndarray, codes: np.ndarray, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word in a row: its hash in its language, and that of the pair it makes with the next word."""
-    words = mixed(hashes[codes] + lang)
-    return words, mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+class MarkedWords:
+    """The words of a batch of texts in a row, and which of them a frequent phrase can have.
 
+    marks holds the frequent words and pairs, triples the frequent triples, as far as known.
+    """
 
-def languages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    """The batch's distinct languages, and each row's as a code."""
-    coded = batch.column("lang").dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+    def __init__(self, batch: pa.RecordBatch, marks: Marks | None = None, triples: Marks | None = None):
+        self.distinct, hashes, self.codes, row = piece_words(batch)
+        coded = batch.column("lang").dictionary_encode()
+        self.names, self.lang = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)[row]
+        lang = hash_array(np.array(self.names.to_pylist(), object), categorize=False)[self.lang]
+        self.is_word = self.codes > 0
+        # Hashes of each word in its language, of its pair with the next word, and of its triple with the next two.
+        self.words = mixed(hashes[self.codes] + lang)
+        self.pairs = mixed(self.words[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[1:])
+        self.triples = mixed(self.pairs[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[2:])
+        self.known = self.is_word if marks is None else self.is_word & marks.has(self.words)
+        self.paired = self.known[:-1] & self.known[1:]
+        if marks is not None:
+            self.paired &= marks.has(self.pairs)
+        self.tripled = self.paired[:-1] & self.paired[1:]
+        if triples is not None:
+            self.tripled &= triples.has(self.triples)
+
+
+def counted_keys(keys: np.ndarray) -> pa.RecordBatch:
+    key, n = np.unique(keys, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
-def count_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+def words_and_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
     """key and n: how often each word and each pair of words stands in the texts."""
-    _, hashes, codes, row = piece_words(batch)
-    names, lang = languages(batch)
-    words, pairs = keys(hashes, codes, hash_array(np.array(names.to_pylist(), object), categorize=False)[lang[row]])
-    word = codes > 0
-    key, n = np.unique(np.concatenate([words[word], pairs[word[:-1] & word[1:]]]), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+    found = MarkedWords(batch)
+    return counted_keys(np.concatenate([found.words[found.known], found.pairs[found.paired]]))
 
 
-def frequent_keys(docs: DataFrame, least: int) -> DataFrame:
-    """Hashes of the words and pairs of words that occur at least so often in a language."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(count_keys, sliced(batches, TOGETHER))
+def frequent_keys(docs: DataFrame, least: int, count: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """The hashes that count finds at least so often in all documents."""
+    return docs.mapInArrow(lambda batches: map(count, sliced(batches, TOGETHER)), "key bigint, n bigint").groupBy(
+        "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
 
-    return docs.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least).select("key")
 
-
-def count_windows(batch: pa.RecordBatch, frequent: Marks) -> pa.RecordBatch:
-    """lang, w1 to w4 and n: how often each longest window stands in the texts, as far as its words and pairs are marked."""
-    distinct, hashes, codes, row = piece_words(batch)
-    names, lang = languages(batch)
-    words, pairs = keys(hashes, codes, hash_array(np.array(names.to_pylist(), object), categorize=False)[lang[row]])
-    word = codes > 0
-    known = word & frequent.has(words)
-    joined = np.append(known[:-1] & known[1:] & frequent.has(pairs), False)
+def count_windows(batch: pa.RecordBatch, marks: Marks, triples: Marks) -> pa.RecordBatch:
+    """lang, w1 to w4 and n: how often each longest window stands in the texts, as far as its parts are marked."""
+    found = MarkedWords(batch, marks, triples)
+    size, distinct = len(found.codes), found.distinct
     # Each word's followers as further columns: the row of words moved up by one, two and three places.
-    window, open_ = [np.where(known, codes, 0)], known
+    up = lambda x, places: np.append(x[places:], np.zeros(size - max(0, len(x) - places), x.dtype))
+    window, open_ = [np.where(found.known, found.codes, 0)], found.known
     for i in range(1, LONGEST):
-        open_ = open_ & np.append(joined[i - 1:], np.zeros(i - 1, bool))
-        window.append(np.where(open_, np.append(codes[i:], np.zeros(i, codes.dtype)), 0))
-    window = np.stack([lang[row], *window])[:, word]
+        open_ = open_ & (up(found.paired, 0) if i == 1 else up(found.tripled, i - 2))
+        window.append(np.where(open_, up(found.codes, i), 0))
+    window = np.stack([found.lang, *window])[:, found.is_word]
     # Two numbers name a window: one for its language and first two words, one for the others.
     start = (window[0].astype(np.int64) * len(distinct) + window[1]) * len(distinct) + window[2]
     rest = window[3].astype(np.int64) * len(distinct) + window[4]
@@ -113,16 +122,21 @@ def count_windows(batch: pa.RecordBatch, frequent: Marks) -> pa.RecordBatch:
     text = pa.array(np.where(distinct == END, "", distinct), pa.string())
     window = window[:, order[first]]
     return pa.RecordBatch.from_arrays(
-        [names.take(pa.array(window[0])), *(text.take(pa.array(w)) for w in window[1:]),
+        [found.names.take(pa.array(window[0])), *(text.take(pa.array(w)) for w in window[1:]),
          pa.array(np.diff(np.append(first, len(start))))], names=["lang", *WORDS, "n"])
 
 
-def longest_windows(docs: DataFrame, frequent: Marks) -> DataFrame:
-    """count_windows over all documents."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (count_windows(batch, frequent) for batch in sliced(batches, TOGETHER))
+def longest_windows(docs: DataFrame, least: int) -> DataFrame:
+    """count_windows over all documents, for phrases that occur at least so often."""
+    marks = Marks(frequent_keys(docs, least, words_and_pairs))
+
+    def marked_triples(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = MarkedWords(batch, marks)
+        return counted_keys(found.triples[found.tripled])
 
-    return docs.mapInArrow(counted, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n bigint").groupBy(
+    triples = Marks(frequent_keys(docs, least, marked_triples))
+    return docs.mapInArrow(lambda batches: (count_windows(b, marks, triples) for b in sliced(batches, TOGETHER)),
+                           f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n bigint").groupBy(
         "lang", *WORDS).agg(F.sum("n").alias("n"))
 
 
@@ -132,7 +146,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     The empty phrase stands for all words of a language.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    windows = longest_windows(docs, Marks(frequent_keys(docs, least)))
+    windows = longest_windows(docs, least)
     phrase = F.array_compact(F.array(*WORDS))
     return windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f")).where(
         F.col("lang").isNotNull() & ~F.array_contains(phrase, "")).select("lang", phrase.alias("phrase"), "f").where(
