@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
@@ -215,6 +216,37 @@ def test_fingerprints_weigh_repeated_lines(spark):
         assert r.near == pytest.approx((a & b).total() / (a | b).total(), abs=0.16)
 
 
+def test_fingerprints_draw_by_weight(spark):
+    """Samples of texts with many different weights agree as often as their generalised Jaccard similarity says."""
+    rng = random.Random(1)
+    texts, errors = [], []
+    for i in range(300):
+        a, b = ({f"w{i}x{w}": rng.choice(weights) for w in range(60)} for weights in ([1, 1, 2, 3, 9, 40], [0, 1, 1, 2, 5, 30]))
+        texts.append((i, *(" ".join(Counter(x).elements()) for x in (a, b))))
+    found = fingerprints.fingerprints(spark.createDataFrame(texts, "doc_id int, a string, b string"), ["doc_id"], ["a", "b"], 1)
+    for r in found.select("doc_id", fingerprints.likeness("a", "b").alias("near")).collect():
+        a, b = (Counter(text.split()) for text in texts[r.doc_id][1:])
+        errors.append(r.near - (a & b).total() / (a | b).total())
+    assert abs(np.mean(errors)) < 0.01 and np.abs(errors).mean() < 0.05 and np.abs(errors).max() < 0.16
+
+
+def test_fingerprints_of_edited_documents(spark, rows, tmp_path):
+    """The last third of a text gives way to the beginning of the next document."""
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in fingerprints.fingerprinted_documents(spark, str(tmp_path)).collect()}
+    order = sorted(((r[0], r[1] or "") for r in rows), reverse=True)
+    assert len(found) == len(rows)
+    for (doc_id, text), (next_id, following) in zip(order, order[1:] + order[:1]):
+        r, cut = found[doc_id], len(text) // 3
+        edited = text[:len(text) - cut] + following[:cut]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        a, b, c = (Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)) if w)
+                   for w in map(WORD.findall, (text, edited, following)))
+        for near, other in ((r.near_edited, b), (r.near_next, c)):
+            assert near == pytest.approx((a & other).total() / (a | other).total() if a | other else 1, abs=0.2)
+        assert (r.fingerprint == found[next_id].fingerprint) == (WORD.findall(text) == WORD.findall(following))
+
+
 def test_preferences_share_the_common_turns(spark):
     # Conversations made up for this test.
     turns = [(1, side, i, role, text) for side, last in (("chosen", "yes"), ("rejected", "no <|end|>"))
