@@ -32,16 +32,11 @@ def _device_ids(t: ShopTables) -> DataFrame:
         F.col("d.device_id").alias("key"))
 
 
-def _children(t: ShopTables, child: str) -> DataFrame:
-    """Child rows of a reference as (key, event_id); event_id is set only for
-    the event log, whose rows count once per event."""
-    table, _, column = child.partition(".")
-    if child == "carts.items.sku":
-        return (t.carts.select(F.explode("items").alias("i"))
-                .select(F.col("i.sku").alias("key"), F.lit(None).cast("bigint").alias("event_id")))
-    df = t.table(table)
-    event_id = F.col("event_id") if table == "event_log" else F.lit(None).cast("bigint")
-    return df.select(F.col(column).alias("key"), event_id.alias("event_id"))
+def _rows(t: ShopTables, table: str) -> DataFrame:
+    """Rows of a table, or of the items nested in carts."""
+    if table == "carts.items":
+        return t.carts.select(F.explode("items").alias("i")).select("i.*")
+    return t.table(table)
 
 
 def _parents(t: ShopTables, parent: str) -> DataFrame:
@@ -80,20 +75,33 @@ def _parent_table(parent: str) -> str:
 def orphan_counts(t: ShopTables, references=REFERENCES) -> DataFrame:
     """Per reference: child rows whose non-null key matches no parent key.
 
-    Child rows are first counted per key (copies of an event once), so a hot
-    key -- a shopper with a large share of all events -- reaches the anti
-    join as a single row.
+    All references of a table whose keys have one type share one scan and one
+    anti join. Child rows are first counted per key (copies of an event once),
+    so a hot key -- a shopper with a large share of all events -- reaches the
+    anti join as a single row.
     """
-    frames = []
+    groups: dict[tuple, list[tuple]] = {}
     for child, parent in references:
-        rows = F.count_distinct("event_id") if child.startswith("event_log.") else F.count(
-            F.lit(1))
-        per_key = (_children(t, child).filter(F.col("key").isNotNull())
-                   .groupBy("key").agg(rows.alias("n")))
-        orphans = per_key.join(_parents(t, parent), "key", "left_anti")
-        frames.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans"))
-                      .select(F.lit(child).alias("child"),
-                              F.lit(_parent_table(parent)).alias("parent"), "orphans"))
+        table, _, column = child.rpartition(".")
+        kind = _rows(t, table).schema[column].dataType.simpleString()
+        groups.setdefault((table, kind), []).append((child, column, parent))
+    frames = []
+    for (table, _), members in groups.items():
+        is_log = table == "event_log"
+        keys = F.array(*(F.struct(F.lit(child).alias("child"), F.col(column).alias("key"))
+                         for child, column, _ in members))
+        per_key = (_rows(t, table).select(*(["event_id"] if is_log else []), F.explode(keys).alias("r"))
+                   .filter(F.col("r.key").isNotNull()).groupBy("r.child", "r.key")
+                   .agg((F.count_distinct("event_id") if is_log else F.count(F.lit(1))).alias("n")))
+        parents = _union([_parents(t, parent).select(F.lit(child).alias("child"), "key")
+                          for child, _, parent in members])
+        orphans = per_key.join(parents, ["child", "key"], "left_anti")
+        # One total for each reference, also for those without orphans.
+        totals = F.array(*(F.struct(
+            F.lit(child).alias("child"), F.lit(_parent_table(parent)).alias("parent"),
+            F.coalesce(F.sum(F.when(F.col("child") == child, F.col("n"))), F.lit(0))
+            .cast("bigint").alias("orphans")) for child, _, parent in members))
+        frames.append(orphans.agg(totals.alias("totals")).select(F.inline("totals")))
     return _union(frames)
 
 
@@ -141,23 +149,16 @@ def event_time_range(t: ShopTables) -> DataFrame:
 # --- keys ----------------------------------------------------------------------
 
 def _key_rows(t: ShopTables, constraint: str) -> DataFrame:
-    """Rows of one key constraint as a single text column ``key_value``."""
+    """The columns of one key constraint, in their stored types."""
     if constraint == "shoppers.email":
-        return t.shoppers.select(F.lower("email").alias("key_value"))
-    if constraint == "carts.items.cart_item_id":
-        return t.carts.select(F.explode("items").alias("i")).select(
-            F.col("i.cart_item_id").cast("string").alias("key_value"))
+        return t.shoppers.select(F.lower("email").alias("email"))
     if constraint == "carts.items(cart_id,sku)":
-        items = t.carts.select("cart_id", F.explode("items").alias("i"))
-        both = F.col("cart_id").isNotNull() & F.col("i.sku").isNotNull()
-        return items.select(F.when(both, F.concat_ws("|", F.col("cart_id").cast("string"),
-                                                     F.col("i.sku"))).alias("key_value"))
+        return t.carts.select("cart_id", F.explode("items.sku").alias("sku"))
     if constraint.startswith("shop_orders.payments."):
         field = constraint.rsplit(".", 1)[1]
-        return t.shop_orders.select(F.explode("payments").alias("p")).select(
-            F.col(f"p.{field}").cast("string").alias("key_value"))
-    table, column = constraint.split(".")
-    return t.table(table).select(F.col(column).cast("string").alias("key_value"))
+        return t.shop_orders.select(F.explode(f"payments.{field}").alias(field))
+    table, _, column = constraint.rpartition(".")
+    return _rows(t, table).select(column)
 
 
 UNIQUE_KEYS = tuple(f"{name}.{schema.fields[0].name}" for name, schema in S.SCHEMAS.items()) + (
@@ -174,10 +175,12 @@ def duplicate_keys(t: ShopTables, constraints=UNIQUE_KEYS) -> DataFrame:
     """Every non-null key value held by more than one row, per constraint."""
     frames = []
     for constraint in constraints:
-        frames.append(_key_rows(t, constraint).filter(F.col("key_value").isNotNull())
-                      .groupBy("key_value").agg(F.count(F.lit(1)).alias("n"))
+        rows = _key_rows(t, constraint)
+        frames.append(rows.dropna().groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
                       .filter(F.col("n") > 1)
-                      .select(F.lit(constraint).alias("constraint"), "key_value", "n"))
+                      .select(F.lit(constraint).alias("constraint"),
+                              F.concat_ws("|", *(F.col(c).cast("string") for c in rows.columns)).alias("key_value"),
+                              "n"))
     return _union(frames)
 
 

@@ -7,10 +7,10 @@ against the stored log, then appended partitioned by UTC event date.
 
 Exactly once: the stream checkpoint records which files were processed, and
 the anti join against the stored log makes a replayed batch write nothing new.
-Copies of an event share its date, so the join reads only the date partitions
-present in the batch (a handful of days, collected as a short list). Events
-without a time are stored under the load time and marked; they are compared
-with all marked ones, whatever their date.
+Copies of an event share its date, so the join lists and reads only the date
+folders of the batch (a handful of days, collected as a short list), however
+old the log is. Events without a time get the load time and are stored in a
+folder of their own, without a date, which every batch is compared with.
 The same code serves a one-off load (``trigger(availableNow=True)``) and a
 continuous ingest.
 """
@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from shoplens.functions.events import EVENT_COLUMNS
 from shoplens.functions.timefmt import utc_day
@@ -30,8 +30,9 @@ from shoplens.sources.schemas import EVENT_LOG, EVENT_TYPES
 from shoplens.sources.writers import path_exists
 
 DATE_COLUMN = "event_date"
-STORED_SCHEMA = StructType(EVENT_LOG.fields + [StructField("time_filled", BooleanType()),
-                                               StructField(DATE_COLUMN, DateType())])
+STORED_SCHEMA = StructType(EVENT_LOG.fields + [StructField(DATE_COLUMN, DateType())])
+# Spark's name for the partition of rows without a value.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 # Files that one batch writes for one date, at most.
 FILES_PER_DATE = 4
 
@@ -53,6 +54,13 @@ def rejection_reason() -> F.Column:
             .when(~kind.isin(*EVENT_TYPES), F.concat(F.lit("unknown event_type: "), kind)))
 
 
+def stored_events(spark: SparkSession, store: str, days: list[dt.date]) -> DataFrame | None:
+    """Stored events of some days and those that came without a time; None if there are no such files."""
+    folders = [f"{store}/{DATE_COLUMN}={day}" for day in [*days, NO_DATE]]
+    found = [folder for folder in folders if path_exists(spark, folder)]
+    return spark.read.schema(STORED_SCHEMA).option("basePath", store).parquet(*found) if found else None
+
+
 def ingest_batch(batch: DataFrame, store: str, quarantine: str, as_of: str | dt.datetime,
                  batch_id: int | None = None) -> None:
     """Validate one batch, quarantine bad rows and append new events."""
@@ -66,17 +74,13 @@ def ingest_batch(batch: DataFrame, store: str, quarantine: str, as_of: str | dt.
     if batch_id is None or not path_exists(spark, f"{rejected}/_SUCCESS"):
         bad.write.mode("append").parquet(rejected)
     valid = (checked.filter(F.col("reason").isNull())
-             .withColumn("time_filled", F.col("created_at").isNull())
-             .withColumn("created_at", F.coalesce(F.col("created_at"), now))
-             .select(*EVENT_COLUMNS, "time_filled")
+             .select(*EVENT_COLUMNS, utc_day("created_at").alias(DATE_COLUMN))
              .dropDuplicates(["event_id"])
-             .withColumn(DATE_COLUMN, utc_day("created_at")))
-    if path_exists(spark, store):
-        days = [r[0] for r in valid.select(DATE_COLUMN).distinct().collect()]
-        stored = spark.read.schema(STORED_SCHEMA).parquet(store)
-        known = stored.filter(F.col(DATE_COLUMN).isin(days)).select("event_id").unionByName(
-            stored.filter("time_filled").select("event_id"))
-        valid = valid.join(known, "event_id", "left_anti")
+             .withColumn("created_at", F.coalesce(F.col("created_at"), now)))
+    days = [r[0] for r in valid.select(DATE_COLUMN).distinct().collect() if r[0]]
+    known = stored_events(spark, store, days)
+    if known is not None:
+        valid = valid.join(known.select("event_id"), "event_id", "left_anti")
     spread = F.pmod(F.xxhash64("event_id"), F.lit(FILES_PER_DATE))
     valid.repartition(DATE_COLUMN, spread).write.mode("append").partitionBy(DATE_COLUMN).parquet(store)
     checked.unpersist()

@@ -72,3 +72,15 @@ def test_cart_events_are_not_gathered_by_session(spark, sf_small):
 def test_copies_of_events_are_removed_without_sorting(spark, sf_small, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_small))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_orphan_counts_read_the_event_log_once(spark, sf_small):
+    plan = plan_text(jobs.orphan_counts(spark, sf_small))
+    assert len(re.findall(r"FileScan parquet .*event_log\.parquet", plan)) == 1
+
+
+def test_duplicate_keys_are_grouped_by_their_stored_type(spark, sf_small):
+    plan = plan_text(jobs.duplicate_keys(spark, sf_small))
+    # Numbers become text only for the duplicates that are left after the grouping.
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*cast\(", plan)
+    assert re.search(r"hashpartitioning\(event_id#\d+L, ", plan)

@@ -11,7 +11,7 @@ from shoplens.operators.insights import co_purchase_components, product_rank
 from shoplens.sources.schemas import EVENT_LOG
 from shoplens.sources.tables import ShopTables
 from shoplens.sources.writers import new_version_path, read_current, write_snapshot
-from shoplens.streaming.ingest import ingest_batch, read_store
+from shoplens.streaming.ingest import ingest_batch, read_store, stored_events
 
 
 def test_an_unpublished_version_is_not_read(spark, tmp_path):
@@ -34,6 +34,22 @@ def test_events_without_a_time_are_stored_once(spark, tmp_path):
     assert spark.read.parquet(rejected).count() == 2
 
 
+def test_a_batch_is_compared_with_its_own_days_only(spark, tmp_path):
+    store, rejected = str(tmp_path / "log"), str(tmp_path / "rejected")
+    event = (2, 3, None, "view", "SKU-0000001-1", None)
+    days = [dt.datetime(2025, 3, day) for day in range(1, 6)]
+    assert stored_events(spark, store, [days[0].date()]) is None
+    for batch_id, times in enumerate([days, [None], [days[1], None]]):
+        rows = [(0 if time is None else time.day, *event, time) for time in times]
+        ingest_batch(spark.createDataFrame(rows, EVENT_LOG), store, rejected, "2025-03-04", batch_id)
+    found = stored_events(spark, store, [days[1].date(), dt.date(2025, 9, 9)])
+    assert sorted(r.event_id for r in found.collect()) == [0, 2]
+    assert {path.split("event_date=")[1].split("/")[0] for path in found.inputFiles()} == {
+        "2025-03-02", "__HIVE_DEFAULT_PARTITION__"}
+    stored = {r.event_id: r.created_at for r in read_store(spark, store).collect()}
+    assert len(stored) == read_store(spark, store).count() == 6 and stored[0] == days[3]
+
+
 def test_text_behind_a_payload_makes_it_malformed(spark):
     # Payloads made up for this test, some deliberately broken.
     texts = ['{"qty":2} x', '{"qty":2},{"qty":3}', '{"qty":"4"}', '{"qty":-2}', "[1]", None, "{}"]
