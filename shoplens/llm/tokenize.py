@@ -1,14 +1,16 @@
 """Token ids of whole Arrow columns of text, from a tokenizer file.
 
 No token spans two words, so a text's ids are its words' ids in a row. Each distinct
-word of a batch is therefore encoded once and its ids are copied to every place where
-the word stands.
+word is therefore encoded once and its ids are copied to every place where the word
+stands. A Python worker keeps the ids of its words for the batches that follow.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ import pyarrow.compute as pc
 
 # Words in one string for the tokenizer, and strings handed to it at once.
 LINE_WORDS, SLICE_LINES = 400, 100
+# Words whose ids a Python worker keeps; with more, it starts anew.
+KEPT_WORDS = 1 << 19
 
 
 def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -59,6 +63,31 @@ def in_lines(words: list[str]) -> list[list[str]]:
     return [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
 
 
+class KnownWords:
+    """The ids of words that were encoded before, in a row, and the number of ids of each word."""
+
+    def __init__(self):
+        self.place: dict[str, int] = {}
+        self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def find(self, tokenizer, words: list[str], lines: Callable[[list[str]], list[list[str]]],
+             between: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """ids and counts, and each word's place in counts; lines says which new words are encoded together."""
+        if len(self.place) > KEPT_WORDS:
+            self.__init__()
+        new = lines([w for w in words if w not in self.place])
+        ids, counts = encode_lines(tokenizer, new, between)
+        self.place.update(zip(chain.from_iterable(new), range(len(self.counts), len(self.counts) + len(counts))))
+        self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
+        return self.ids, self.counts, np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=2)
+def known_words(tokenizer, between: str) -> KnownWords:
+    """The words that this Python worker has encoded with a tokenizer."""
+    return KnownWords()
+
+
 def encode_column(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each text's followed by end_id, and where each text begins.
 
@@ -67,8 +96,8 @@ def encode_column(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray,
     split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = split.flatten().dictionary_encode()
-    ids, counts = encode_lines(tokenizer, in_lines(coded.dictionary.to_pylist()), " ")
-    return joined_ids(ids, counts, coded.indices.to_numpy(zero_copy_only=False), n_words, end_id)
+    ids, counts, place = known_words(tokenizer, " ").find(tokenizer, coded.dictionary.to_pylist(), in_lines, " ")
+    return joined_ids(ids, counts, place[coded.indices.to_numpy(zero_copy_only=False)], n_words, end_id)
 
 
 def joined_ids(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray, n_words: np.ndarray,
@@ -111,18 +140,15 @@ def spaced_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts, np.diff(np.searchsorted(at, ends))
 
 
+def spaced_lines(parts: list[str]) -> list[list[str]]:
+    """Parts that begin and end as at a cut in lines, the others (at ends of texts) one by one."""
+    is_cut = lambda p: p[0] in " \t\n\v\f\r" and ("!" <= p[-1] <= "~" or "\xc0" <= p[-1] <= "\u07ff")
+    return in_lines([p for p in parts if is_cut(p)]) + [[p] for p in parts if not is_cut(p)]
+
+
 def encode_spaced(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """As encode_column, for a byte-level tokenizer: white space belongs to its tokens."""
     parts, n_parts = spaced_parts(texts)
     coded = parts.dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    # Parts that begin and end as at a cut are encoded in lines, the others (at ends of texts) one by one.
-    cut = np.fromiter((p[0] in " \t\n\v\f\r" and ("!" <= p[-1] <= "~" or "\xc0" <= p[-1] <= "\u07ff") for p in distinct),
-                      bool, len(distinct))
-    order = np.argsort(~cut, kind="stable")
-    distinct = [distinct[i] for i in order]
-    n = int(cut.sum())
-    ids, counts = encode_lines(tokenizer, in_lines(distinct[:n]) + [[p] for p in distinct[n:]], "")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
+    ids, counts, place = known_words(tokenizer, "").find(tokenizer, coded.dictionary.to_pylist(), spaced_lines, "")
     return joined_ids(ids, counts, place[coded.indices.to_numpy(zero_copy_only=False)], n_parts, end_id)

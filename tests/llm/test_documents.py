@@ -14,7 +14,7 @@ import pytest
 
 import corpus_pipeline
 from shoplens.llm import (decision_lists, fingerprints, jaccard_join, language_id, mixing, packing, preferences,
-                          quality_classifier, substring_dedup, token_store)
+                          quality_classifier, substring_dedup, token_store, tokenize)
 from shoplens.llm.components import connected_components
 from shoplens.llm.statistics import document_counts
 from shoplens.llm.text import word_hashes
@@ -326,3 +326,16 @@ def test_words_are_split_at_ascii_white_space_only(rows):
         assert all(known.setdefault(w, h) == h for w, h in zip(own, found[a:b]))
     assert len(set(known.values())) == len(known) > 1000
     assert [len(x) for x in word_hashes(pa.array([], pa.string()))] == [0, 1]
+
+
+@pytest.mark.parametrize("kept", [0, 1 << 19])
+def test_ids_do_not_depend_on_the_words_kept(rows, monkeypatch, kept):
+    """Batches that follow each other get the tokenizer's own ids, also if the kept words start anew."""
+    monkeypatch.setattr(tokenize, "KEPT_WORDS", kept)
+    texts = [r[1] for r in rows]
+    for name, encode in (("word_bpe_49k.json", tokenize.encode_column), ("byte_bpe_50k.json", tokenize.encode_spaced)):
+        tokenizer = load(tokenizer_file(name=name))
+        for part in (texts[:30], texts[20:], texts[:30]):
+            ids, begins = encode(tokenizer, pa.array(part, pa.string()), 2)
+            for text, a, b in zip(part, begins, begins[1:]):
+                assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
