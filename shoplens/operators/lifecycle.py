@@ -99,8 +99,39 @@ def replayed_lines(t: ShopTables) -> DataFrame:
                        F.col("last_remove").isNotNull().alias("removed"),
                        F.aggregate(since_remove, F.lit(0).cast("bigint"),
                                    lambda total, a: total + a["quantity"]).alias("quantity")))
-    minutes = write_work_table(minutes, "cart-minutes")
+    return lines_of_minutes(minutes)
+
+
+def changes_in_minute(events: Column) -> Column:
+    """The changes that the cart events of one session and minute make to its carts, one per
+    part (between checkouts) and SKU, with the columns that ``lines_of_minutes`` adds up.
 
+    ``events`` is an array of (position, event_type, sku, quantity). It is compared with itself,
+    which is cheap for the events of a minute.
+    """
+    of_kind = lambda kind: lambda e: e["event_type"] == kind
+    checkouts = F.transform(F.filter(events, of_kind("checkout")), lambda c: c["position"])
+    parts = F.transform(events, lambda e: F.struct(
+        F.size(F.filter(checkouts, lambda c: c < e["position"])).alias("part"), e["sku"].alias("sku"), e.alias("event")))
+
+    def change(key: Column) -> Column:
+        own = F.transform(F.filter(parts, lambda p: (p["part"] == key["part"]) & p["sku"].eqNullSafe(key["sku"])),
+                          lambda p: p["event"])
+        positions = lambda kind: F.transform(F.filter(own, of_kind(kind)), lambda e: e["position"])
+        last_remove = F.when(key["sku"].isNotNull(), F.array_max(positions("cart_remove")))
+        since = F.filter(own, lambda e: (e["event_type"] == "cart_add")
+                         & (last_remove.isNull() | (e["position"] > last_remove)))
+        return F.struct(
+            key["part"].alias("part"), key["sku"].alias("sku"), F.array_min(positions("cart_add")).alias("first_add"),
+            F.array_max(positions("checkout")).alias("checkout"), last_remove.isNotNull().alias("removed"),
+            F.aggregate(since, F.lit(0).cast("bigint"), lambda total, e: total + e["quantity"]).alias("quantity"))
+
+    return F.transform(F.array_distinct(F.transform(parts, lambda p: F.struct(p["part"], p["sku"]))), change)
+
+
+def lines_of_minutes(minutes: DataFrame) -> DataFrame:
+    """The lines of ``replayed_lines`` from the changes of each (session_id, minute, segment, sku)."""
+    minutes = write_work_table(minutes, "cart-minutes")
     since_removal = F.filter("minutes", lambda m: F.col("last_removal").isNull()
                              | (m["minute"] >= F.col("last_removal")))
     lines = (minutes.groupBy("session_id", "segment", "sku")

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.events import EVENT_COLUMNS
 from shoplens.operators import graph
 from shoplens.operators.activity import popularity_from_views, resolved_views
+from shoplens.operators.lifecycle import cart_contents, count_earlier, lines_of_minutes
 from shoplens.sources.tables import ShopTables
 from shoplens.sources.writers import current_mark, new_version_path, path_exists, publish, read_current
 
@@ -182,5 +183,9 @@ def read_latest_per_key(spark: SparkSession, out: str, *key: str) -> DataFrame:
 
 
 def read_cart_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Current lines of the carts written by ``stateful.cart_state_stream``."""
-    return read_latest_per_key(spark, out, "session_id", "cart_seq", "sku").filter("quantity > 0")
+    """Current lines of the carts whose changes ``stateful.cart_state_stream`` wrote."""
+    closes = F.col("checkout").isNotNull()
+    # A part's checkout comes last in it, so that every row counts the checkouts before its part.
+    changes = count_earlier(spark.read.parquet(out).drop("batch"), ["session_id"], ["part", closes], "segment",
+                            counted=closes)
+    return cart_contents(None, lines_of_minutes(changes.drop("part")))
