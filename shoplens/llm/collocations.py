@@ -36,6 +36,8 @@ from shoplens.llm.text import Marks, documents, saved, sliced
 LONGEST = 4
 # Bytes of text that are counted together.
 TOGETHER = 1 << 21
+# The part of a hash that is counted. The marks use its first 26 bits; zeros at its end compress well.
+COUNTED = np.uint64(0xFFFFFFFF00000000)
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 # Ends of pieces. The first one also stands for them among the words: none contains it.
 ENDS, END = r"[.,;:!?\n-\r]", "."
@@ -86,7 +88,8 @@ class MarkedWords:
 
 
 def counted_keys(keys: np.ndarray) -> pa.RecordBatch:
-    key, n = np.unique(keys, return_counts=True)
+    """key and n: how often each of the hashes stands there, cut to their counted part."""
+    key, n = np.unique(keys & COUNTED, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
@@ -103,7 +106,10 @@ def frequent_keys(docs: DataFrame, least: int, count: Callable[[pa.RecordBatch],
 
 
 def count_windows(batch: pa.RecordBatch, marks: Marks, triples: Marks) -> pa.RecordBatch:
-    """lang, w1 to w4 and n: how often each longest window stands in the texts, as far as its parts are marked."""
+    """lang, window and n: how often each longest window stands in the texts, as far as its parts are marked.
+
+    A window is its four words with spaces between them; those after its end are empty.
+    """
     found = MarkedWords(batch, marks, triples)
     size, distinct = len(found.codes), found.distinct
     # Each word's followers as further columns: the row of words moved up by one, two and three places.
@@ -122,12 +128,12 @@ def count_windows(batch: pa.RecordBatch, marks: Marks, triples: Marks) -> pa.Rec
     text = pa.array(np.where(distinct == END, "", distinct), pa.string())
     window = window[:, order[first]]
     return pa.RecordBatch.from_arrays(
-        [found.names.take(pa.array(window[0])), *(text.take(pa.array(w)) for w in window[1:]),
-         pa.array(np.diff(np.append(first, len(start))))], names=["lang", *WORDS, "n"])
+        [found.names.take(pa.array(window[0])), pc.binary_join_element_wise(*(text.take(pa.array(w)) for w in window[1:]), " "),
+         pa.array(np.diff(np.append(first, len(start))))], names=["lang", "window", "n"])
 
 
 def longest_windows(docs: DataFrame, least: int) -> DataFrame:
-    """count_windows over all documents, for phrases that occur at least so often."""
+    """lang, w1 to w4 and n: count_windows over all documents, for phrases that occur at least so often."""
     marks = Marks(frequent_keys(docs, least, words_and_pairs))
 
     def marked_triples(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -136,8 +142,8 @@ def longest_windows(docs: DataFrame, least: int) -> DataFrame:
 
     triples = Marks(frequent_keys(docs, least, marked_triples))
     return docs.mapInArrow(lambda batches: (count_windows(b, marks, triples) for b in sliced(batches, TOGETHER)),
-                           f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n bigint").groupBy(
-        "lang", *WORDS).agg(F.sum("n").alias("n"))
+                           "lang string, window string, n bigint").groupBy("lang", "window").agg(F.sum("n").alias("n")).select(
+        "lang", *(F.split_part("window", F.lit(" "), F.lit(i)).alias(w) for i, w in enumerate(WORDS, 1)), "n")
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:

@@ -81,6 +81,13 @@ def test_marks_set_by_chance_do_not_change_the_counts(spark, texts, monkeypatch)
     assert {tuple(r) for r in found.collect()} == best_phrases(texts, 5, 40, 80)
 
 
+def test_counted_hashes_are_cut():
+    """Counts are shuffled with 32 bits of each hash, which add up over all hashes that share them."""
+    hashes = np.array([1 << 40, (1 << 40) + 5, 3 << 62 & (1 << 64) - 1, 7], np.uint64)
+    counted = collocations.counted_keys(hashes)
+    assert dict(zip(counted["key"].to_pylist(), counted["n"].to_pylist())) == {1 << 40: 2, -(1 << 62): 1, 0: 1}
+
+
 def spellings(texts: list[tuple], one_in: int, letters: int, least: int, times: int) -> dict[str, tuple]:
     n = Counter()
     for doc_id, text in texts:
