@@ -10,8 +10,10 @@ one document, is the earliest stretch of each surrounding looked at more closely
 
 Extend: a window reaches at least half of its other words beyond its anchor to the left or to the
 right. So the anchor is first extended by that many words both ways, and stretches in which
-neither extension stands in another document are dropped. The windows of the others are compared
-one by one. Overlapping and adjacent matches are merged into maximal repeats, which are cut out.
+neither extension stands in another document are dropped: a table of marks tells, so that the rows
+of a very common passage stay where they are. The windows of the others are compared one by one, so
+a mark set by chance changes no result. Overlapping and adjacent matches are merged into maximal
+repeats, which are cut out.
 
 Everything is counted per anchor before it is joined, pairs of documents are never formed, and a
 passage in any number of documents costs one row in each. Two 64-bit hashes identify a window.
@@ -133,9 +135,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     # The earliest stretch of each surrounding, if an extended anchor in it also stands in another document.
     stretch = ["doc_id", "text_hash", "anchor", "start", "n"]
-    sides = matched.where("open AND doc_id = first").select(*stretch, F.explode("sides").alias("side"))
-    shared = sides.groupBy("anchor", "side").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    open_stretches = saved(sides.join(shared, ["anchor", "side"], "left_semi").select(*stretch).distinct().groupBy(
+    sides = matched.where("open AND doc_id = first").select(*stretch, F.explode("sides").alias("side")).withColumn(
+        "side", F.xxhash64("anchor", "side"))
+    shared = Marks(sides.groupBy("side").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("side"))
+    open_stretches = saved(sides.where(shared.column(F.col("side"))).select(*stretch).distinct().groupBy(
         "doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("open")), "open")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

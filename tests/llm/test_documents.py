@@ -139,6 +139,19 @@ def test_repeated_windows_are_removed(docs, none, rows):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
+def test_rows_of_a_common_passage_are_not_gathered(docs, monkeypatch):
+    """Neither a join nor a shuffle by the anchor brings all its surroundings into one task."""
+    plans, saved = {}, substring_dedup.saved
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return saved(df, name)
+
+    monkeypatch.setattr(substring_dedup, "saved", noted)
+    assert substring_dedup.remove_repeats(docs).where("n_removed > 0").count() > 0
+    assert "Join" not in plans["open"]
+
+
 @pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
 def test_near_duplicates_match_all_pairs(docs, none, rows, size, percent):
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
