@@ -15,6 +15,10 @@ of a very common passage stay where they are. The windows of the others are comp
 a mark set by chance changes no result. Overlapping and adjacent matches are merged into maximal
 repeats, which are cut out.
 
+The windows of very common passages are looked up in a table of bounded size that every task has, so
+each document finds and merges its own matches in place. Only the other shared windows are joined,
+and each of those has a small part of the rows.
+
 Everything is counted per anchor before it is joined, pairs of documents are never formed, and a
 passage in any number of documents costs one row in each. Two 64-bit hashes identify a window.
 Only texts that need it are shuffled: which ones, a table of marked hashes of fixed size tells.
@@ -40,6 +44,8 @@ from shoplens.llm.text import Marks, documents, saved, sliced, word_hashes, word
 SEED = 10
 STRETCHES = "doc_id bigint, text_hash bigint, anchor bigint, content bigint, start int, n int, sides array<int>"
 WINDOWS = "doc_id bigint, text_hash bigint, anchor bigint, content bigint, start int"
+# Windows looked up instead of joined: fewer than this, each with more than this part of all rows of shared windows.
+COMMON = 1 << 16
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
@@ -99,6 +105,23 @@ def stretches(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
             np.searchsorted(starts, places, "right") - 1, (sides >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
+class CommonWindows:
+    """The first documents of the windows that have the most rows, for lookups inside tasks."""
+
+    def __init__(self, shared: DataFrame):
+        total = shared.agg(F.sum("rows")).first()[0] or 0
+        found = shared.where(F.col("rows") * COMMON > total).select("content", "anchor", "first").toArrow().sort_by("content")
+        # One more row, for hashes beyond the last.
+        table = [np.append(found[c].to_numpy(), 0) for c in found.column_names]
+        self.table = shared.sparkSession.sparkContext.broadcast(table)
+
+    def find(self, anchor: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each window is in the table, and its first document if so."""
+        contents, seeds, first = self.table.value
+        at = np.searchsorted(contents[:-1], content)
+        return (at < len(contents) - 1) & (contents[at] == content) & (seeds[at] == anchor), first[at]
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """Spans (doc_id, text_hash, start, end) of words whose windows start in an earlier document too."""
     # A text of window words has at least one character of each and a space between two.
@@ -161,9 +184,33 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     marked = Marks(open_stretches.select("text_hash")).column(F.col("text_hash"))
     single = saved(texts.where(marked).join(open_stretches, ["doc_id", "text_hash"]).select(
         "doc_id", "text_hash", "text", "open").mapInArrow(compared, WINDOWS), "windows")
-    earliest = single.groupBy(*one).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    parts = single.join(earliest.where("first < last"), one).where("doc_id > first").select(
-        "doc_id", "text_hash", "start", (F.col("start") + window).alias("end"))
+    shared = saved(single.groupBy(*one).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
+                   .where("first < last"), "shared")
+    common = CommonWindows(shared)
+    marks = Marks(shared.select("content"))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, text_hash, anchor, content, start = (c.to_numpy() for c in batch.columns)
+            known, first = common.find(anchor, content)
+            i = np.flatnonzero(known & (doc_id > first))
+            # Matches that follow each other in a text make one span.
+            step = start[i][1:] - start[i][:-1]
+            begins = np.append(True, (doc_id[i][1:] != doc_id[i][:-1]) | (text_hash[i][1:] != text_hash[i][:-1])
+                               | (step < 0) | (step > window))[:len(i)]
+            a, b = i[begins], i[np.append(begins[1:], True)[:len(i)]]
+            none = pa.nulls(len(a), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_id[a]), pa.array(text_hash[a]), none, none, pa.array(start[a]), pa.array(start[b] + np.int32(window))],
+                names=[*batch.schema.names, "end"])
+            rest = batch.filter(pa.array(~known & marks.has(content)))
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(rest.column("start").to_numpy() + np.int32(window))],
+                                             names=[*batch.schema.names, "end"])
+
+    spans = saved(single.mapInArrow(looked_up, WINDOWS + ", end int"), "spans")
+    span = ["doc_id", "text_hash", "start", "end"]
+    parts = spans.where("anchor IS NULL").select(*span).unionByName(
+        spans.join(shared, one).where("doc_id > first").select(*span))
     return whole.unionByName(parts)
 
 

@@ -152,6 +152,23 @@ def test_rows_of_a_common_passage_are_not_gathered(docs, monkeypatch):
     assert "Join" not in plans["open"]
 
 
+def test_a_common_passage_costs_few_rows_in_each_document(spark, monkeypatch):
+    """However many windows the passage has; with or without lookups, the same words are removed."""
+    rng = random.Random(5)
+    passage = invented(rng, 120)
+    texts = [(i, f"{invented(rng, 30 + i)} {passage} {rng.choice('abc')} {invented(rng, 40)}") for i in range(30)]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string")
+    spans = substring_dedup.repeated_spans(table, 50).collect()
+    assert {s.doc_id for s in spans} == set(range(1, 30))
+    assert len(spans) < 10 * 29
+    found = []
+    for common in (1 << 16, 60, 0):
+        monkeypatch.setattr(substring_dedup, "COMMON", common)
+        found.append(sorted(substring_dedup.remove_repeats(table).collect()))
+    assert found[0] == found[1] == found[2]
+    assert all(r.n_removed >= 120 for r in found[0][1:])
+
+
 @pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
 def test_near_duplicates_match_all_pairs(docs, none, rows, size, percent):
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
